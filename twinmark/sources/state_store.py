@@ -108,6 +108,11 @@ class SuggestionStore:
             return runs
         return self.base_members.select(*schemas.MEMBER_COLUMNS).unionByName(runs)
 
+    def published_members(self) -> DataFrame:
+        """Member rows of every published run, with their title and run id."""
+        schema = T.StructType(list(schemas.MEMBERS.fields) + [T.StructField("title", T.StringType(), True)])
+        return self._read_runs("members", schema, self.published_run_ids())
+
     def run_headers(self, run_id: int) -> DataFrame:
         return self._read_runs("headers", schemas.HEADERS, [run_id])
 
