@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from twinmark.jobs import DEFAULT_RUN_DATE, DEFAULT_TOP_K
-from twinmark.operators import profile
+from twinmark.operators import clusters, profile
 from twinmark.sources import tables
 
 
@@ -56,3 +56,10 @@ def approx_group_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
 def approx_hot_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys holding about one percent or more of the live keyed products."""
     return profile.approx_hot_keys(tables.read_products(spark, tables_dir))
+
+
+def product_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transitive merge clusters over shared stored suggestions and shared live keys."""
+    return clusters.product_clusters(
+        tables.read_products(spark, tables_dir), tables.read_members(spark, tables_dir)
+    )
