@@ -12,9 +12,11 @@ buckets:
 * the one-row-per-key side is replicated once per salt for hot keys only;
 * the join runs on ``(key, salt)``.
 
-The broadcast hot-key table has a proven size bound: a key is hot only when
-its count exceeds ``total / max_hot_keys``, so there are fewer than
-``max_hot_keys`` of them however large the data grows.
+The broadcast hot-key table has a proven size bound: it keeps at most the
+``max_hot_keys`` largest keys above ``rows_per_task`` (a per-partition top-k,
+so only that many rows per partition are ever collected), however large the
+data grows. Keys past that bound hold fewer rows than the smallest kept key
+and are left to adaptive execution's skew-join splitting.
 """
 
 from __future__ import annotations
@@ -40,15 +42,12 @@ def hot_key_salts(
 ) -> DataFrame:
     """``(key, _salts)`` for keys whose count needs more than one task.
 
-    ``counts`` holds one row per key. The threshold is the larger of
-    ``rows_per_task`` and ``total / max_hot_keys``, which caps the result at
-    ``max_hot_keys`` rows.
+    ``counts`` holds one row per key. At most ``max_hot_keys`` keys (the
+    largest) are returned, each with ``ceil(count / rows_per_task)`` salts.
     """
-    total = counts.agg(F.coalesce(F.sum(count_col), F.lit(0))).scalar()
-    threshold = F.greatest(F.lit(rows_per_task), F.ceil(total / F.lit(max_hot_keys)))
-    return counts.where(F.col(count_col) > threshold).select(
-        key, F.ceil(F.col(count_col) / threshold).cast("int").alias(SALTS)
-    )
+    over = counts.where(F.col(count_col) > rows_per_task)
+    top = over.orderBy(F.desc(count_col)).limit(max_hot_keys)
+    return top.select(key, F.ceil(F.col(count_col) / F.lit(rows_per_task)).cast("int").alias(SALTS))
 
 
 def _salt_for(row_id: Column) -> Column:

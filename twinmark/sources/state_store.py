@@ -60,6 +60,7 @@ class SuggestionStore:
         self.root = root.rstrip("/")
         self.base_headers = base_headers
         self.base_members = base_members
+        self._published: list[int] | None = None
 
     def _path(self, table: str, run_id: int | None = None) -> str:
         base = f"{self.root}/{table}"
@@ -73,8 +74,14 @@ class SuggestionStore:
             return self.spark.createDataFrame([], RUNS_SCHEMA)
 
     def published_run_ids(self) -> list[int]:
-        """Ids of published runs in order; one small row per run reaches the driver."""
-        return sorted(r["run_id"] for r in self.runs().select("run_id").collect())
+        """Ids of published runs in order; one small row per run reaches the driver.
+
+        The list is kept until this store publishes a run; one writer per store
+        folder is assumed.
+        """
+        if self._published is None:
+            self._published = sorted(r["run_id"] for r in self.runs().select("run_id").collect())
+        return list(self._published)
 
     def is_published(self, run_id: int) -> bool:
         return run_id in self.published_run_ids()
@@ -148,4 +155,5 @@ class SuggestionStore:
             [(run_id, run_date, run_ts, mode)], "run_id long, run_date date, run_ts timestamp_ntz, mode string"
         ).withColumn("published_at", F.current_timestamp())
         marker.drop("run_id").coalesce(1).write.mode("overwrite").parquet(self._path("runs", run_id))
+        self._published = None
         return True
