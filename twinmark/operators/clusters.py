@@ -3,18 +3,22 @@
 Products are linked when they are listed under the same header or carry the
 same live match key. Instead of emitting every pair inside a group (quadratic
 in the hot key), the graph is kept bipartite: product nodes and group nodes,
-one membership row per (product, group). Components are found by alternating
-min-label propagation:
-
-1. each group takes the smallest label among its products (an aggregation by
-   group, partial on the map side);
-2. each product takes the smallest label among its groups (a salted join from
-   memberships to group labels, then an aggregation by product).
-
-Labels start as the product ids, so the fixed point labels every product with
-the smallest id of its component. The label table is checkpointed every
-round, which cuts the lineage, and the loop stops when a round changes no
-label; the number of rounds follows the component diameter in group hops.
+one membership row per (product, group).
+
+Only products that sit in two or more groups ("connectors") can join groups
+together, so labels are propagated over connector memberships alone:
+
+1. every group starts with the smallest product id it holds;
+2. each round, a connector takes the smallest label among its groups and a
+   group the smallest label among its connectors (aggregations with partial
+   aggregation, the group side joined with hot groups salted);
+3. the group labels are checkpointed every round, which cuts the lineage, and
+   the loop stops when a round changes none.
+
+Each product finally takes the smallest label among its groups, which is the
+smallest product id of its component. Per-round work follows the number of
+connectors, not the catalog size; the number of rounds follows the component
+diameter in group hops.
 """
 
 from __future__ import annotations
@@ -42,30 +46,57 @@ def memberships(products: DataFrame, members: DataFrame) -> DataFrame:
     return by_header.unionByName(by_key)
 
 
+def _min_label(
+    rows: DataFrame, labels: DataFrame, key: str, out_key: str, hot: DataFrame, row_id: str
+) -> DataFrame:
+    """Smallest ``label`` reaching each ``out_key`` through ``rows`` (salted on ``key``)."""
+    joined = skew.salted_join(rows, labels, key, hot, row_id, "inner")
+    return joined.groupBy(out_key).agg(F.min("label").alias("label"))
+
+
 def connected_labels(
     links: DataFrame, rows_per_task: int = skew.DEFAULT_ROWS_PER_TASK
 ) -> DataFrame:
     """``(node, label)``: smallest node id of each node's component, for nodes in groups of two or more."""
     session.checkpoint_root(links.sparkSession)
-    sizes = links.groupBy("grp").agg(F.count(F.lit(1)).alias("n"))
-    hot = skew.hot_key_salts(sizes, "grp", "n", rows_per_task=rows_per_task)
-    linked = skew.salted_join(
-        links, sizes.where(F.col("n") >= 2).select("grp"), "grp", hot, "node", "left_semi"
-    ).checkpoint()
-    labels = linked.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
+    sizes = links.groupBy("grp").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("gmin"))
+    hot = skew.hot_key_salts(sizes, "grp", "n", rows_per_task=rows_per_task).checkpoint()
+    shared = sizes.where(F.col("n") >= 2)
+    linked = skew.salted_join(links, shared.select("grp"), "grp", hot, "node", "left_semi").checkpoint()
+    degree = linked.groupBy("node").agg(F.count(F.lit(1)).alias("deg"))
+    connectors = linked.join(degree.where(F.col("deg") >= 2).select("node"), "node", "left_semi").checkpoint()
+    conn_sizes = connectors.groupBy("grp").agg(F.count(F.lit(1)).alias("n"))
+    conn_hot = skew.hot_key_salts(conn_sizes, "grp", "n", rows_per_task=rows_per_task).checkpoint()
+    group_labels = (
+        shared.join(conn_sizes.select("grp"), "grp", "left_semi")
+        .select("grp", F.col("gmin").alias("label"))
+        .checkpoint()
+    )
+
+    def step(labels: DataFrame) -> DataFrame:
+        node_labels = _min_label(connectors, labels, "grp", "node", conn_hot, "node")
+        pulled = connectors.join(node_labels, "node").groupBy("grp").agg(F.min("label").alias("pulled"))
+        return labels.join(pulled, "grp", "left").select(
+            "grp", F.least(F.col("label"), F.coalesce(F.col("pulled"), F.col("label"))).alias("label")
+        )
+
     while True:
-        group_min = linked.join(labels, "node").groupBy("grp").agg(F.min("label").alias("glabel"))
-        spread = skew.salted_join(linked, group_min, "grp", hot, "node", "inner")
-        new_labels = spread.groupBy("node").agg(F.min("glabel").alias("label")).checkpoint()
-        changed = (
-            new_labels.join(labels.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") < F.col("old"))
-            .limit(1)
-            .count()
+        # Two propagation steps per checkpointed round.
+        moved = (
+            step(step(group_labels))
+            .join(group_labels.withColumnRenamed("label", "_before"), "grp")
+            .withColumn("_moved", F.col("label") < F.col("_before"))
+            .drop("_before")
+            .checkpoint()
         )
-        labels = new_labels
-        if changed == 0:
-            return labels
+        group_labels = moved.select("grp", "label")
+        if moved.where(F.col("_moved")).limit(1).count() == 0:
+            break
+    final_groups = shared.join(group_labels, "grp", "left").select(
+        "grp", F.coalesce(F.col("label"), F.col("gmin")).alias("label")
+    )
+    labels = _min_label(linked, final_groups, "grp", "node", hot, "node")
+    return labels
 
 
 def product_clusters(
