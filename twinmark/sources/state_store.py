@@ -24,7 +24,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +36,8 @@ RUNS_SCHEMA = T.StructType(
         T.StructField("run_date", T.DateType(), True),
         T.StructField("run_ts", T.TimestampNTZType(), True),
         T.StructField("mode", T.StringType(), True),
+        T.StructField("headers", T.LongType(), True),
+        T.StructField("members", T.LongType(), True),
         T.StructField("published_at", T.TimestampType(), True),
     ]
 )
@@ -145,14 +147,18 @@ class SuggestionStore:
         """
         if self.is_published(run_id):
             return False
-        members.select(*schemas.MEMBER_COLUMNS, "title").write.mode("overwrite").parquet(
-            self._path("members", run_id)
-        )
-        headers.select(*schemas.HEADER_COLUMNS).write.mode("overwrite").parquet(
-            self._path("headers", run_id)
-        )
+        # Row counts are observed while the rows are written, not by a second pass.
+        member_obs, header_obs = Observation("members"), Observation("headers")
+        counted = F.count(F.lit(1)).alias("rows")
+        members.select(*schemas.MEMBER_COLUMNS, "title").observe(member_obs, counted).write.mode(
+            "overwrite"
+        ).parquet(self._path("members", run_id))
+        headers.select(*schemas.HEADER_COLUMNS).observe(header_obs, counted).write.mode(
+            "overwrite"
+        ).parquet(self._path("headers", run_id))
         marker = self.spark.createDataFrame(
-            [(run_id, run_date, run_ts, mode)], "run_id long, run_date date, run_ts timestamp_ntz, mode string"
+            [(run_id, run_date, run_ts, mode, header_obs.get["rows"], member_obs.get["rows"])],
+            "run_id long, run_date date, run_ts timestamp_ntz, mode string, headers long, members long",
         ).withColumn("published_at", F.current_timestamp())
         marker.drop("run_id").coalesce(1).write.mode("overwrite").parquet(self._path("runs", run_id))
         self._published = None
