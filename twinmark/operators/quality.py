@@ -153,11 +153,16 @@ def moved_products(products: DataFrame, headers: DataFrame, members: DataFrame)
 
 
 def open_suggestions(products: DataFrame, headers: DataFrame, members: DataFrame) -> DataFrame:
-    """``(title, live_now, stored, stored_live)``: stored titles still carried by two live products."""
+    """``(title, live_now, stored, stored_live)``: stored titles still carried by two live products.
+
+    Titles come from every header/member pair, also pairs whose product id is
+    NULL, so a title can show ``stored = 0``.
+    """
     keyed = detect.live_keyed(products)
     live_now = keyed.groupBy("group_title").agg(F.count(F.lit(1)).alias("live_now")).where(
         F.col("live_now") >= 2
     )
+    paired_titles = state.title_member_count(headers, members).select("title")
     pairs = state.title_products(headers, members)
     stored = pairs.groupBy("title").agg(F.count(F.lit(1)).alias("stored"))
     stored_live = (
@@ -170,9 +175,15 @@ def open_suggestions(products: DataFrame, headers: DataFrame, members: DataFrame
         .agg(F.count(F.lit(1)).alias("stored_live"))
     )
     return (
-        stored.join(live_now.withColumnRenamed("group_title", "title"), "title")
+        paired_titles.join(live_now.withColumnRenamed("group_title", "title"), "title")
+        .join(stored, "title", "left")
         .join(stored_live, "title", "left")
-        .select("title", "live_now", "stored", F.coalesce("stored_live", F.lit(0)).alias("stored_live"))
+        .select(
+            "title",
+            "live_now",
+            F.coalesce("stored", F.lit(0)).alias("stored"),
+            F.coalesce("stored_live", F.lit(0)).alias("stored_live"),
+        )
     )
 
 
