@@ -48,7 +48,7 @@ def test_hot_key_table_is_bounded(spark):
     assert {r.k for r in hot.collect()} == {str(i) for i in range(993, 1000)}
 
 
-def test_member_expansion_with_salting_matches_reference(spark, small_dir):
+def test_member_expansion_with_salting_matches_sql(spark, small_dir):
     products = tables.read_products(spark, small_dir)
     salted = detect.duplicate_members(products, dt.date(2025, 1, 1), rows_per_task=5)
     assert_same_bag(salted, small_dir, reference_sql("duplicate_members"))

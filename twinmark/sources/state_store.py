@@ -76,7 +76,7 @@ class SuggestionStore:
             return self.spark.createDataFrame([], RUNS_SCHEMA)
 
     def published_run_ids(self) -> list[int]:
-        """Ids of published runs in order; one small row per run reaches the driver.
+        """Ids of published runs in order; one small row per run reaches the Spark driver.
 
         The list is kept until this store publishes a run; one writer per store
         folder is assumed.
