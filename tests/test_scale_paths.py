@@ -178,3 +178,21 @@ def test_approximate_summaries_are_within_bounds(spark, folder):
     assert {r.month for r in months} == set(exact_months)
     for r in months:
         assert abs(r.distinct_keys - exact_months[r.month]) <= 0.05 * exact_months[r.month]
+
+
+def test_backfill_restart_resumes_at_first_unpublished_date(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="backfill-restart-")
+    products = tables.read_products(spark, small_dir)
+
+    def store():
+        return SuggestionStore(
+            spark, root, tables.read_headers(spark, small_dir), tables.read_members(spark, small_dir)
+        )
+
+    done = suggest.run_backfill(store(), products, "2024-12-30", "2024-12-31")
+    before = {r.run_id: r.published_at for r in store().runs().collect()}
+    resumed = suggest.run_backfill(store(), products, "2024-12-30", "2025-01-01")
+    after = {r.run_id: r.published_at for r in store().runs().collect()}
+    assert resumed == done + [20250101]
+    assert {k: after[k] for k in done} == before
+    assert set(after) == set(resumed)

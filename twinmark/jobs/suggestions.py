@@ -34,6 +34,11 @@ def suggestion_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return state.suggestion_report(*_hm(spark, tables_dir))
 
 
+def run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day of stored runs: headers written, titles written again, member rows."""
+    return state.run_history(*_hm(spark, tables_dir))
+
+
 def header_member_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headers paired with their member rows (inner pairing, a bag)."""
     pairs = state.header_member_pairs(*_hm(spark, tables_dir))

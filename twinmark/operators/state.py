@@ -239,3 +239,22 @@ def suggestion_changes_between_runs(
         "product_id",
         F.when(F.col("_at1").isNull(), F.lit("joined")).otherwise(F.lit("left")).alias("change"),
     )
+
+
+def run_history(headers: DataFrame, members: DataFrame) -> DataFrame:
+    """``(run_date, headers, rewritten_titles, member_rows)`` per day on which headers were written.
+
+    ``rewritten_titles`` counts headers whose title already had an earlier
+    header (created before it, ties broken by id), the rows an append-mode
+    daily run writes again. Member rows are counted per header first.
+    """
+    first = headers.groupBy("title").agg(F.min(F.struct("created_at", "id")).alias("_first"))
+    per_header = headers.join(first, "title").join(
+        member_counts(members).select(F.col(PDID).alias("id"), "n_rows"), "id", "left"
+    )
+    rewritten = F.struct("created_at", "id") != F.col("_first")
+    return per_header.groupBy(F.to_date("created_at").alias("run_date")).agg(
+        F.count(F.lit(1)).alias("headers"),
+        F.count_if(rewritten).alias("rewritten_titles"),
+        F.coalesce(F.sum("n_rows"), F.lit(0)).cast("long").alias("member_rows"),
+    )
