@@ -53,3 +53,15 @@ def _join(root: str, name: str) -> str:
     if "://" in root:
         return root.rstrip("/") + "/" + name
     return os.path.join(root, name)
+
+
+def known_missing(path: str) -> bool:
+    """True when ``path`` is on the local file system and does not exist.
+
+    Remote paths return False; readers then rely on the missing-path error.
+    """
+    if path.startswith("file:"):
+        path = path[len("file:"):]
+    elif "://" in path:
+        return False
+    return not os.path.exists(path)

@@ -22,12 +22,14 @@ runs build on.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from twinmark import session
 from twinmark.sources import schemas
 
 RUNS_SCHEMA = T.StructType(
@@ -70,6 +72,8 @@ class SuggestionStore:
 
     def runs(self) -> DataFrame:
         """Published runs, one row each."""
+        if session.known_missing(self._path("runs")):
+            return self.spark.createDataFrame([], RUNS_SCHEMA)
         try:
             return self.spark.read.schema(RUNS_SCHEMA).parquet(self._path("runs"))
         except AnalysisException:
@@ -148,7 +152,8 @@ class SuggestionStore:
         if self.is_published(run_id):
             return False
         # Row counts are observed while the rows are written, not by a second pass.
-        member_obs, header_obs = Observation("members"), Observation("headers")
+        tag = uuid.uuid4().hex[:8]
+        member_obs, header_obs = Observation(f"members-{run_id}-{tag}"), Observation(f"headers-{run_id}-{tag}")
         counted = F.count(F.lit(1)).alias("rows")
         members.select(*schemas.MEMBER_COLUMNS, "title").observe(member_obs, counted).write.mode(
             "overwrite"
