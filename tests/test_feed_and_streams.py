@@ -99,6 +99,9 @@ def test_stream_catalog_survives_restart_and_matches_replay(spark, odd_dir, odd_
     restarted = feed_stream.CatalogUpkeep(spark, products, os.path.join(work, "tables"))
     feed_stream.run_until_caught_up(stream_of(spark, folder), restarted, checkpoint)
     assert len(restarted.tables.committed()) == 4
+    assert restarted.last_applied_seq() == feed.valid_records(tables.read_feed(spark, odd_dir)).agg(
+        F.max("seq")
+    ).first()[0]
     assert spark_rows(restarted.catalog()) == replayed
     quarantined = {r.seq for r in restarted.quarantined().collect()}
     assert quarantined == {r.seq for r in feed.quarantine(tables.read_feed(spark, odd_dir)).collect()}
