@@ -75,7 +75,7 @@ def test_interrupted_run_is_invisible_and_retry_writes_once(spark, small_dir):
     planned = suggest.plan_bootstrap(products, store.headers(), "2025-01-01")
     # A crash after the member write: members on disk, no headers, no publish marker.
     planned.members.select(*schemas.MEMBER_COLUMNS, "title").write.parquet(
-        os.path.join(store.root, "members", "run_id=20250101")
+        os.path.join(store.root, "members", "run_id=20250101", "attempt=acrashed")
     )
     assert store.published_run_ids() == []
     assert store.members().count() == 0
@@ -97,12 +97,8 @@ def test_backfill_second_day_matches_daily_sql_on_first_day_state(spark, small_d
     folder = tempfile.mkdtemp(prefix="backfill-state-")
     products.write.parquet(os.path.join(folder, "products.parquet"))
     tables.read_feed(spark, small_dir).write.parquet(os.path.join(folder, "product_feed.parquet"))
-    day_one = SuggestionStore(
-        spark, store.root, tables.read_headers(spark, small_dir), tables.read_members(spark, small_dir)
-    )
-    day_one._published = [first]
-    day_one.headers().write.parquet(os.path.join(folder, "product_duplicates.parquet"))
-    day_one.members().write.parquet(os.path.join(folder, "product_duplicate_lists.parquet"))
+    store.headers(upto_run=first).write.parquet(os.path.join(folder, "product_duplicates.parquet"))
+    store.members(upto_run=first).write.parquet(os.path.join(folder, "product_duplicate_lists.parquet"))
     got = store.run_members(second).select(
         "product_duplicate_id", "title", "product_id", "external_id", "deleted_at", "created_at", "updated_at"
     )

@@ -3,16 +3,17 @@
 No transactional table format is assumed, so two tables are made consistent
 by a publish protocol::
 
-    root/members/run_id=<r>/   member rows of run r (plus the title, denormalised)
-    root/headers/run_id=<r>/   header rows of run r (new headers and new
-                               versions of reused headers)
-    root/runs/run_id=<r>/      one row describing run r, written last
-
-A run counts only once its ``runs`` row exists. A retry of an unpublished run
-overwrites both of its folders, so a crash between the writes never leaves
-partial or doubled rows visible; a published run is never written again.
-Readers list the published runs (one small row per run) and read exactly
-those folders, so a run in progress is invisible to them.
+    root/members/run_id=<r>/attempt=<a>/   member rows of run r (plus the title)
+    root/headers/run_id=<r>/attempt=<a>/   header rows of run r (new headers and
+                                           new versions of reused headers)
+    root/runs/run_id=<r>/attempt=<a>/      one row describing run r, written last
+
+Every write attempt goes to a fresh ``attempt`` folder and nothing is ever
+overwritten or deleted. A run counts only once a ``runs`` row names its
+attempt, so a crash between the writes leaves no partial or doubled rows
+visible, and a retry simply writes a new attempt. A published run is never
+written again. Readers list the published runs (one small row per run) and
+read exactly those attempt folders.
 
 Existing tables (for example the operational ``product_duplicates`` and
 ``product_duplicate_lists``) can be attached as a read-only base that all
@@ -35,6 +36,7 @@ from twinmark.sources import schemas
 RUNS_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.LongType(), False),
+        T.StructField("attempt", T.StringType(), False),
         T.StructField("run_date", T.DateType(), True),
         T.StructField("run_ts", T.TimestampNTZType(), True),
         T.StructField("mode", T.StringType(), True),
@@ -45,6 +47,11 @@ RUNS_SCHEMA = T.StructType(
 )
 
 
+def new_attempt() -> str:
+    """A fresh attempt name; the letter prefix keeps partition inference from reading it as a number."""
+    return "a" + uuid.uuid4().hex[:16]
+
+
 def run_id_for(run_date: dt.date) -> int:
     """Run id of a dated run: ``yyyymmdd``, so one date maps to one run."""
     return run_date.year * 10000 + run_date.month * 100 + run_date.day
@@ -64,11 +71,13 @@ class SuggestionStore:
         self.root = root.rstrip("/")
         self.base_headers = base_headers
         self.base_members = base_members
-        self._published: list[int] | None = None
+        self._published: dict[int, str] | None = None
 
-    def _path(self, table: str, run_id: int | None = None) -> str:
+    def _path(self, table: str, run_id: int | None = None, attempt: str | None = None) -> str:
         base = f"{self.root}/{table}"
-        return base if run_id is None else f"{base}/run_id={run_id}"
+        if run_id is None:
+            return base
+        return f"{base}/run_id={run_id}" if attempt is None else f"{base}/run_id={run_id}/attempt={attempt}"
 
     def runs(self) -> DataFrame:
         """Published runs, one row each."""
@@ -79,15 +88,22 @@ class SuggestionStore:
         except AnalysisException:
             return self.spark.createDataFrame([], RUNS_SCHEMA)
 
-    def published_run_ids(self) -> list[int]:
-        """Ids of published runs in order; one small row per run reaches the Spark driver.
+    def published_attempts(self) -> dict[int, str]:
+        """Published run id -> its attempt; one small row per run reaches the Spark driver.
 
-        The list is kept until this store publishes a run; one writer per store
-        folder is assumed.
+        Kept until this store publishes a run; one writer per store folder is assumed.
         """
         if self._published is None:
-            self._published = sorted(r["run_id"] for r in self.runs().select("run_id").collect())
-        return list(self._published)
+            rows = self.runs().select("run_id", "attempt", "published_at").collect()
+            chosen: dict[int, tuple] = {}
+            for r in sorted(rows, key=lambda r: (r["run_id"], r["published_at"] or dt.datetime.min)):
+                chosen.setdefault(r["run_id"], r["attempt"])
+            self._published = chosen
+        return dict(self._published)
+
+    def published_run_ids(self) -> list[int]:
+        """Ids of published runs in order."""
+        return sorted(self.published_attempts())
 
     def is_published(self, run_id: int) -> bool:
         return run_id in self.published_run_ids()
@@ -96,17 +112,22 @@ class SuggestionStore:
         with_run = T.StructType(list(schema.fields) + [T.StructField("run_id", T.LongType(), True)])
         if not run_ids:
             return self.spark.createDataFrame([], with_run)
-        paths = [self._path(table, r) for r in run_ids]
+        attempts = self.published_attempts()
+        paths = [self._path(table, r, attempts[r]) for r in run_ids]
         return (
             self.spark.read.schema(schema)
             .option("basePath", self._path(table))
             .parquet(*paths)
-            .select(*schema.fieldNames(), "run_id")
+            .select(*schema.fieldNames(), F.col("run_id").cast("long"))
         )
 
-    def headers(self) -> DataFrame:
-        """Current headers: base plus published runs, the newest version of each id."""
-        runs = self._read_runs("headers", schemas.HEADERS, self.published_run_ids())
+    def _run_ids(self, upto_run: int | None) -> list[int]:
+        ids = self.published_run_ids()
+        return ids if upto_run is None else [r for r in ids if r <= upto_run]
+
+    def headers(self, upto_run: int | None = None) -> DataFrame:
+        """Headers: base plus published runs (up to ``upto_run``), the newest version of each id."""
+        runs = self._read_runs("headers", schemas.HEADERS, self._run_ids(upto_run))
         rows = runs
         if self.base_headers is not None:
             base = self.base_headers.select(*schemas.HEADER_COLUMNS, F.lit(-1).cast("long").alias("run_id"))
@@ -114,9 +135,9 @@ class SuggestionStore:
         newest = F.max_by(F.struct(*schemas.HEADER_COLUMNS), F.col("run_id"))
         return rows.groupBy("id").agg(newest.alias("_h")).select("_h.*")
 
-    def members(self) -> DataFrame:
-        """Current members: base rows plus every published run's rows (a bag)."""
-        runs = self._read_runs("members", schemas.MEMBERS, self.published_run_ids()).drop("run_id")
+    def members(self, upto_run: int | None = None) -> DataFrame:
+        """Members: base rows plus every published run's rows up to ``upto_run`` (a bag)."""
+        runs = self._read_runs("members", schemas.MEMBERS, self._run_ids(upto_run)).drop("run_id")
         if self.base_members is None:
             return runs
         return self.base_members.select(*schemas.MEMBER_COLUMNS).unionByName(runs)
@@ -146,25 +167,26 @@ class SuggestionStore:
         """Write and publish one run; returns False when it was already published.
 
         ``members`` carries the member columns plus ``title``. Members are written
-        first, headers next, and the run row last; each folder is overwritten, so
-        a retry after a crash replaces the partial output of the failed attempt.
+        first, headers next and the run row last, all into a fresh attempt
+        folder; the output of a failed attempt is never read.
         """
         if self.is_published(run_id):
             return False
+        attempt = new_attempt()
         # Row counts are observed while the rows are written, not by a second pass.
-        tag = uuid.uuid4().hex[:8]
-        member_obs, header_obs = Observation(f"members-{run_id}-{tag}"), Observation(f"headers-{run_id}-{tag}")
+        member_obs = Observation(f"members-{run_id}-{attempt}")
+        header_obs = Observation(f"headers-{run_id}-{attempt}")
         counted = F.count(F.lit(1)).alias("rows")
-        members.select(*schemas.MEMBER_COLUMNS, "title").observe(member_obs, counted).write.mode(
-            "overwrite"
-        ).parquet(self._path("members", run_id))
-        headers.select(*schemas.HEADER_COLUMNS).observe(header_obs, counted).write.mode(
-            "overwrite"
-        ).parquet(self._path("headers", run_id))
+        members.select(*schemas.MEMBER_COLUMNS, "title").observe(member_obs, counted).write.parquet(
+            self._path("members", run_id, attempt)
+        )
+        headers.select(*schemas.HEADER_COLUMNS).observe(header_obs, counted).write.parquet(
+            self._path("headers", run_id, attempt)
+        )
         marker = self.spark.createDataFrame(
-            [(run_id, run_date, run_ts, mode, header_obs.get["rows"], member_obs.get["rows"])],
-            "run_id long, run_date date, run_ts timestamp_ntz, mode string, headers long, members long",
+            [(run_date, run_ts, mode, header_obs.get["rows"], member_obs.get["rows"])],
+            "run_date date, run_ts timestamp_ntz, mode string, headers long, members long",
         ).withColumn("published_at", F.current_timestamp())
-        marker.drop("run_id").coalesce(1).write.mode("overwrite").parquet(self._path("runs", run_id))
+        marker.coalesce(1).write.parquet(self._path("runs", run_id, attempt))
         self._published = None
         return True
