@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
 import pandas as pd
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -134,3 +137,36 @@ def test_stream_alerts_emit_each_key_once(spark, odd_dir, odd_tables):
     one_batch = feed_stream.DuplicateAlerts(spark, products, tempfile.mkdtemp(prefix="alerts-one-"))
     one_batch(tables.read_feed(spark, odd_dir), 0)
     assert set(alerts.collect()) == set(one_batch.alerts().collect())
+
+
+RECORDS = st.lists(
+    st.tuples(
+        st.sampled_from(["insert", "update", "delete", "INSERT", "", None]),
+        st.sampled_from([1, 2, 3, 4, None]),
+        st.sampled_from(["ProductID: a", "ProductID: b", None]),
+        st.sampled_from([dt.datetime(2025, 1, 1, 8), None]),
+        st.sampled_from([dt.datetime(2025, 1, 2, 9), dt.datetime(2025, 1, 3, 9)]),
+    ),
+    max_size=14,
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(records=RECORDS, order=st.randoms(use_true_random=False))
+def test_ingest_matches_replay_for_generated_sequences(spark, records, order):
+    base = spark.createDataFrame(
+        [(1, "E1", "ProductID: a", "c", "Men", dt.datetime(2024, 1, 1), None),
+         (2, "E2", "ProductID: b", "c", "Men", dt.datetime(2024, 1, 1), dt.datetime(2024, 6, 1))],
+        schemas.PRODUCTS,
+    )
+    rows = []
+    for seq, (op, pid, tags, created, deleted) in enumerate(records, start=1):
+        upsert = op in ("insert", "update")
+        rows.append((seq, dt.datetime(2025, 1, 1) + dt.timedelta(minutes=seq), op, pid, f"X{seq}",
+                     tags, "c", "Men", created if upsert or op is None else None,
+                     deleted if op == "delete" else None))
+    order.shuffle(rows)
+    rows += rows[: len(rows) // 3]  # redelivered copies
+    feed_rows = spark.createDataFrame(rows, schemas.FEED)
+    want = as_rows(replay(base.toPandas(), feed_rows.toPandas()))
+    assert spark_rows(feed.ingest(base, feed_rows)) == want
