@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from twinmark.operators import detect, incremental, state
 from twinmark.plans import suggest
-from twinmark.sources import schemas
+from twinmark.sources import schemas, tables
 
 T = dt.datetime
 D = dt.date(2024, 1, 3)
@@ -137,3 +139,12 @@ def test_members_match_brute_force_whatever_the_partitioning(spark, rows, partit
     got = {(r.group_title, r.product_id) for r in detect.duplicate_members(products, D, rows_per_task=2).collect()}
     assert got == brute_members(rows)
     assert detect.duplicate_members(products, D).where(F.col("group_title").isNull()).count() == 0
+
+
+def test_reader_rejects_a_catalog_without_a_declared_column(spark):
+    folder = tempfile.mkdtemp(prefix="bad-catalog-")
+    catalog(spark, [(1, None, "ProductID: a", "c", "Men", T(2024, 1, 1), None)]).drop("gender").write.parquet(
+        f"{folder}/products.parquet"
+    )
+    with pytest.raises(tables.SchemaMismatch, match="gender"):
+        tables.read_products(spark, folder)
