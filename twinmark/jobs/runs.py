@@ -26,7 +26,7 @@ RUN_COLUMNS = [
 ]
 
 
-def open_store(spark: SparkSession, tables_dir: str, purpose: str, with_base: bool = True) -> SuggestionStore:
+def _open_store(spark: SparkSession, tables_dir: str, purpose: str, with_base: bool = True) -> SuggestionStore:
     """A new state folder, with the stored headers and members of ``tables_dir`` as base."""
     root = session.new_work_dir(spark, purpose)
     if not with_base:
@@ -40,7 +40,7 @@ def bootstrap_suggestions(
     spark: SparkSession, tables_dir: str, run_date: dt.date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """One-off full run: headers and members for every key shared by two live products."""
-    store = open_store(spark, tables_dir, "bootstrap")
+    store = _open_store(spark, tables_dir, "bootstrap")
     run_id = suggest.run_bootstrap(store, tables.read_products(spark, tables_dir), run_date)
     return store.run_members(run_id).select(*RUN_COLUMNS)
 
@@ -55,7 +55,7 @@ def bootstrap_suggestions_collated(
         run_date,
         key_match="ci_ai",
     )
-    store = open_store(spark, tables_dir, "bootstrap-ci-ai")
+    store = _open_store(spark, tables_dir, "bootstrap-ci-ai")
     run_id = 1
     store.write_run(run_id, planned.headers, planned.members, run_date, default_run_ts(run_date), "bootstrap")
     return store.run_members(run_id).select("title", "product_id", "external_id")
@@ -65,7 +65,7 @@ def daily_suggestions(
     spark: SparkSession, tables_dir: str, run_date: dt.date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Daily append run: full groups for keys found by either daily branch."""
-    store = open_store(spark, tables_dir, "daily")
+    store = _open_store(spark, tables_dir, "daily")
     run_id = suggest.run_daily(store, tables.read_products(spark, tables_dir), run_date, mode="append")
     return store.run_members(run_id).select(*RUN_COLUMNS)
 
@@ -74,7 +74,7 @@ def daily_suggestions_upsert(
     spark: SparkSession, tables_dir: str, run_date: dt.date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Daily upsert run: only pairs not stored yet, under each title's latest header."""
-    store = open_store(spark, tables_dir, "daily-upsert")
+    store = _open_store(spark, tables_dir, "daily-upsert")
     run_id = suggest.run_daily(store, tables.read_products(spark, tables_dir), run_date, mode="upsert")
     return store.run_members(run_id).select(*RUN_COLUMNS)
 
@@ -86,7 +86,7 @@ def backfill_daily_runs(
     last: dt.date = DEFAULT_BACKFILL_LAST,
 ) -> DataFrame:
     """Daily append runs for each date of a range in order; every member row written."""
-    store = open_store(spark, tables_dir, "backfill")
+    store = _open_store(spark, tables_dir, "backfill")
     run_ids = suggest.run_backfill(store, tables.read_products(spark, tables_dir), first, last)
     rows = store.run_members(run_ids[0])
     for r in run_ids[1:]:
@@ -125,7 +125,7 @@ def state_write_read_round_trip(spark: SparkSession, tables_dir: str) -> DataFra
         "_row",
         "left",
     ).drop("_row")
-    store = open_store(spark, tables_dir, "round-trip", with_base=False)
+    store = _open_store(spark, tables_dir, "round-trip", with_base=False)
     store.write_run(1, headers, titled, mode="copy")
     return store.run_members(1).select("run_id", *RUN_COLUMNS)
 
@@ -144,7 +144,7 @@ def consolidate_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("first_seen").alias("updated_at"),
         "title",
     )
-    store = open_store(spark, tables_dir, "consolidated", with_base=False)
+    store = _open_store(spark, tables_dir, "consolidated", with_base=False)
     store.write_run(1, state.consolidated_headers(headers, members), compact_members, mode="consolidated")
     return store.run_members(1).select(
         "product_duplicate_id", "title", "product_id", "external_id", F.col("created_at").alias("first_seen")
