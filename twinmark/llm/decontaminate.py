@@ -25,16 +25,13 @@ SHINGLE_WORDS = 3
 # Most windows broadcast at once; a larger benchmark is searched in blocks of that size.
 BLOCK_WINDOWS = 500_000
 
+_BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def words(text: Column) -> Column:
     lowered = F.translate(F.coalesce(text, F.lit("")), _UPPER, _UPPER.lower())
-    return F.regexp_extract_all(lowered, F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), F.lit(0))
-
-
-def word_count(text: Column) -> Column:
-    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
+    return F.array_remove(F.split(lowered, _BETWEEN_WORDS), "")
 
 
 def _shingle(all_words: Column, place: Column, length: int) -> Column:
@@ -93,7 +90,7 @@ def find_passages(
     if not found:
         return whole.select(
             F.col("_id").alias(id_col),
-            word_count(F.col("_text")).alias("n_words"),
+            F.size(words(F.col("_text"))).alias("n_words"),
             F.lit(0).alias("n_hit"),
             F.array().cast("array<string>").alias("items"),
         )
@@ -104,7 +101,7 @@ def find_passages(
     )
     covered = F.array_distinct(F.flatten(F.transform("_spans", lambda s: F.sequence(s["start"], s["end"]))))
     return (
-        whole.select("_id", "_digest", word_count(F.col("_text")).alias("_n"))
+        whole.select("_id", "_digest", F.size(words(F.col("_text"))).alias("_n"))
         .join(hits, F.col("_id").eqNullSafe(F.col("_hit_id")) & (F.col("_digest") == F.col("_hit_digest")), "left")
         .select(
             F.col("_id").alias(id_col),
