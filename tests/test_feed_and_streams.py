@@ -85,7 +85,7 @@ def split_feed(spark, odd_dir: str, parts: int) -> str:
 
 
 def stream_of(spark, folder):
-    return feed_stream.read_feed_stream(spark, os.path.join(folder, "*"), "*.parquet", max_files_per_trigger=1)
+    return feed_stream.read_feed_stream(spark, os.path.join(folder, "*"), max_files_per_trigger=1)
 
 
 def test_stream_catalog_survives_restart_and_matches_replay(spark, odd_dir, odd_tables, replayed):

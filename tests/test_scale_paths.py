@@ -189,6 +189,6 @@ def test_backfill_restart_resumes_at_first_unpublished_date(spark, small_dir):
     before = {r.run_id: r.published_at for r in store().runs().collect()}
     resumed = suggest.run_backfill(store(), products, "2024-12-30", "2025-01-01")
     after = {r.run_id: r.published_at for r in store().runs().collect()}
-    assert resumed == done + [20250101]
+    assert resumed == done + [202501011]
     assert {k: after[k] for k in done} == before
     assert set(after) == set(resumed)

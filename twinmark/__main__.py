@@ -1,14 +1,16 @@
 """Run one job from the command line.
 
-    python -m twinmark JOB TABLES_DIR [--out PATH] [--show N]
+    python -m twinmark JOB TABLES_DIR [--run-date DATE] [--state PATH] [--out PATH] [--show N]
 
 Without ``--out`` the first rows are printed; with it the result is written
-as Parquet. ``python -m twinmark --list`` lists the jobs.
+as Parquet. ``--state`` names a folder that keeps suggestions and stream
+progress between runs. ``python -m twinmark --list`` lists the jobs.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 
 from pyspark.sql import SparkSession
@@ -37,6 +39,8 @@ def main() -> None:
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
+    parser.add_argument("--run-date", type=dt.date.fromisoformat, help="business date of the run")
+    parser.add_argument("--state", help="folder that keeps state between runs")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args()
     jobs = available_jobs()
@@ -46,11 +50,15 @@ def main() -> None:
         return
     if args.job not in jobs or not args.tables_dir:
         parser.error(f"give a job from --list and a tables folder (got {args.job!r})")
+    given = {name: value for name, value in (("run_date", args.run_date), ("state_dir", args.state)) if value}
+    unknown = set(given) - set(inspect.signature(jobs[args.job]).parameters)
+    if unknown:
+        parser.error(f"{args.job} takes no {', '.join(sorted(unknown))}")
     spark = SparkSession.builder.appName(f"twinmark-{args.job}")
     for key, value in session.RECOMMENDED_CONF.items():
         spark = spark.config(key, value)
     spark = spark.getOrCreate()
-    result = jobs[args.job](spark, args.tables_dir)
+    result = jobs[args.job](spark, args.tables_dir, **given)
     if args.out:
         result.write.parquet(args.out)
     else:

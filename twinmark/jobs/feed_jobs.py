@@ -1,4 +1,8 @@
-"""Jobs over the arriving product feed, as batch reads and as streams."""
+"""Jobs over the arriving product feed, as batch reads and as streams.
+
+Jobs that keep tables do so in a fresh folder, or in ``state_dir``, where a
+restarted stream goes on behind the records it has already applied.
+"""
 
 from __future__ import annotations
 
@@ -41,61 +45,53 @@ def feed_key_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.key_changes(tables.read_products(spark, tables_dir), tables.read_feed(spark, tables_dir))
 
 
-def feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feed_ingest(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Apply the whole feed to the catalog as one batch of the catalog upkeep, and read the catalog back."""
-    root = session.new_work_dir(spark, "feed-ingest")
+    root = state_dir or session.new_work_dir(spark, "feed-ingest")
     upkeep = feed_stream.CatalogUpkeep(spark, tables.read_products(spark, tables_dir), root)
     upkeep(tables.read_feed(spark, tables_dir), 0)
     return upkeep.catalog()
 
 
 def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed_stream.read_feed_stream(spark, tables_dir, f"{tables.FEED}.parquet")
+    return feed_stream.read_feed_stream(spark, tables.table_path(tables_dir, tables.FEED))
 
 
-def stream_feed_to_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_feed_to_catalog(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Catalog kept current from the feed read as a stream; the final catalog."""
-    root = session.new_work_dir(spark, "stream-catalog")
+    root = state_dir or session.new_work_dir(spark, "stream-catalog")
     upkeep = feed_stream.CatalogUpkeep(spark, tables.read_products(spark, tables_dir), f"{root}/tables")
     feed_stream.run_until_caught_up(_stream(spark, tables_dir), upkeep, f"{root}/checkpoint")
     return upkeep.catalog()
 
 
-def stream_feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_feed_quarantine(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Invalid feed records set aside as they stream in; the final side table."""
-    root = session.new_work_dir(spark, "stream-quarantine")
+    root = state_dir or session.new_work_dir(spark, "stream-quarantine")
     sink = feed_stream.QuarantineUpkeep(spark, f"{root}/tables")
     feed_stream.run_until_caught_up(_stream(spark, tables_dir), sink, f"{root}/checkpoint")
     return sink.result()
 
 
-def stream_new_product_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_new_product_counts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Running count of valid new products per arrival business day; the final counts."""
-    root = session.new_work_dir(spark, "stream-new-counts")
-    counts = feed_stream.new_product_counts_stream(_stream(spark, tables_dir))
-    sink = feed_stream.CompleteResult(spark, f"{root}/tables")
-    query = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(sink)
-        .option("checkpointLocation", f"{root}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return sink.latest(counts.schema)
-
-
-def stream_duplicate_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = state_dir or session.new_work_dir(spark, "stream-new-counts")
+    sink = feed_stream.NewProductCounts(spark, f"{root}/tables")
+    feed_stream.run_until_caught_up(_stream(spark, tables_dir), sink, f"{root}/checkpoint")
+    return sink.counts()
+
+
+def stream_duplicate_alerts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Alerts raised when an arriving product gives its key a second live product."""
-    root = session.new_work_dir(spark, "stream-alerts")
+    root = state_dir or session.new_work_dir(spark, "stream-alerts")
     sink = feed_stream.DuplicateAlerts(spark, tables.read_products(spark, tables_dir), f"{root}/tables")
     feed_stream.run_until_caught_up(_stream(spark, tables_dir), sink, f"{root}/checkpoint")
     return sink.alerts()
 
 
-def stream_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_suggestions(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Merge suggestions kept current in upsert mode from the feed stream; final pairs."""
-    root = session.new_work_dir(spark, "stream-suggestions")
+    root = state_dir or session.new_work_dir(spark, "stream-suggestions")
     sink = feed_stream.SuggestionUpkeep(spark, tables.read_products(spark, tables_dir), root)
     feed_stream.run_until_caught_up(_stream(spark, tables_dir), sink, f"{root}/checkpoint")
     return sink.suggestions().select("title", "product_id", "external_id").where(F.col("title").isNotNull())

@@ -1,7 +1,8 @@
 """Jobs that plan and publish suggestion runs, then read back what they wrote.
 
 Each job writes into a fresh state folder under the session's shared
-checkpoint folder. The stored tables in ``tables_dir`` are attached as the
+checkpoint folder, or into ``state_dir``, where later runs find what earlier
+ones wrote. The stored tables in ``tables_dir`` are attached as the
 read-only base state, so new header ids continue after the stored ones and
 daily runs see the stored members.
 """
@@ -26,9 +27,11 @@ RUN_COLUMNS = [
 ]
 
 
-def _open_store(spark: SparkSession, tables_dir: str, purpose: str, with_base: bool = True) -> SuggestionStore:
-    """A new state folder, with the stored headers and members of ``tables_dir`` as base."""
-    root = session.new_work_dir(spark, purpose)
+def _open_store(
+    spark: SparkSession, tables_dir: str, purpose: str, with_base: bool = True, state_dir: str | None = None
+) -> SuggestionStore:
+    """The store in ``state_dir`` or a new folder, with the stored headers and members of ``tables_dir`` as base."""
+    root = state_dir or session.new_work_dir(spark, purpose)
     if not with_base:
         return SuggestionStore(spark, root)
     return SuggestionStore(
@@ -37,10 +40,10 @@ def _open_store(spark: SparkSession, tables_dir: str, purpose: str, with_base: b
 
 
 def bootstrap_suggestions(
-    spark: SparkSession, tables_dir: str, run_date: dt.date = DEFAULT_RUN_DATE
+    spark: SparkSession, tables_dir: str, run_date: dt.date = DEFAULT_RUN_DATE, state_dir: str | None = None
 ) -> DataFrame:
     """One-off full run: headers and members for every key shared by two live products."""
-    store = _open_store(spark, tables_dir, "bootstrap")
+    store = _open_store(spark, tables_dir, "bootstrap", state_dir=state_dir)
     run_id = suggest.run_bootstrap(store, tables.read_products(spark, tables_dir), run_date)
     return store.run_members(run_id).select(*RUN_COLUMNS)
 
@@ -62,19 +65,19 @@ def bootstrap_suggestions_collated(
 
 
 def daily_suggestions(
-    spark: SparkSession, tables_dir: str, run_date: dt.date = DEFAULT_RUN_DATE
+    spark: SparkSession, tables_dir: str, run_date: dt.date = DEFAULT_RUN_DATE, state_dir: str | None = None
 ) -> DataFrame:
     """Daily append run: full groups for keys found by either daily branch."""
-    store = _open_store(spark, tables_dir, "daily")
+    store = _open_store(spark, tables_dir, "daily", state_dir=state_dir)
     run_id = suggest.run_daily(store, tables.read_products(spark, tables_dir), run_date, mode="append")
     return store.run_members(run_id).select(*RUN_COLUMNS)
 
 
 def daily_suggestions_upsert(
-    spark: SparkSession, tables_dir: str, run_date: dt.date = DEFAULT_RUN_DATE
+    spark: SparkSession, tables_dir: str, run_date: dt.date = DEFAULT_RUN_DATE, state_dir: str | None = None
 ) -> DataFrame:
     """Daily upsert run: only pairs not stored yet, under each title's latest header."""
-    store = _open_store(spark, tables_dir, "daily-upsert")
+    store = _open_store(spark, tables_dir, "daily-upsert", state_dir=state_dir)
     run_id = suggest.run_daily(store, tables.read_products(spark, tables_dir), run_date, mode="upsert")
     return store.run_members(run_id).select(*RUN_COLUMNS)
 
@@ -91,7 +94,7 @@ def backfill_daily_runs(
     rows = store.run_members(run_ids[0])
     for r in run_ids[1:]:
         rows = rows.unionByName(store.run_members(r))
-    run_date = F.to_date(F.col("run_id").cast("string"), "yyyyMMdd")
+    run_date = F.to_date(F.substring(F.col("run_id").cast("string"), 1, 8), "yyyyMMdd")
     return rows.select(run_date.alias("run_date"), "title", "product_id", "external_id")
 
 

@@ -10,6 +10,7 @@ from twinmark.jobs import DEFAULT_RUN_DATE, DEFAULT_T1, DEFAULT_T2
 from twinmark.operators import quality, state
 from twinmark.plans import suggest
 from twinmark.sources import tables
+from twinmark.sources.state_store import SuggestionStore
 
 
 def _hm(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -29,9 +30,16 @@ def bootstrap_report(
     return state.suggestion_report(planned.headers, planned.members)
 
 
-def suggestion_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored-suggestion report: title, member count and last update, newest first."""
-    return state.suggestion_report(*_hm(spark, tables_dir))
+def suggestion_report(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The stored-suggestion report: title, member count and last update, newest first.
+
+    With ``state_dir`` it includes the runs published there.
+    """
+    headers, members = _hm(spark, tables_dir)
+    if state_dir:
+        store = SuggestionStore(spark, state_dir, headers, members)
+        headers, members = store.headers(), store.members()
+    return state.suggestion_report(headers, members)
 
 
 def run_history(spark: SparkSession, tables_dir: str) -> DataFrame:

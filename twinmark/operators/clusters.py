@@ -6,19 +6,11 @@ in the hot key), the graph is kept bipartite: product nodes and group nodes,
 one membership row per (product, group).
 
 Only products that sit in two or more groups ("connectors") can join groups
-together, so labels are propagated over connector memberships alone:
-
-1. every group starts with the smallest product id it holds;
-2. each round, a connector takes the smallest label among its groups and a
-   group the smallest label among its connectors (aggregations with partial
-   aggregation, the group side joined with hot groups salted);
-3. the group labels are checkpointed every round, which cuts the lineage, and
-   the loop stops when a round changes none.
-
-Each product finally takes the smallest label among its groups, which is the
-smallest product id of its component. Per-round work follows the number of
-connectors, not the catalog size; the number of rounds follows the component
-diameter in group hops.
+together. Every group is represented by the smallest product id it holds, and
+each connector links to the representatives of its groups. The connected
+components of these links label the groups, and each product takes the label
+of its group: the smallest product id of its component. The graph follows the
+number of connectors, not the catalog size.
 """
 
 from __future__ import annotations
@@ -27,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinmark import session
-from twinmark.operators import detect, skew
+from twinmark.operators import components, detect, skew
 
 
 def memberships(products: DataFrame, members: DataFrame) -> DataFrame:
@@ -64,36 +56,11 @@ def connected_labels(
     shared = sizes.where(F.col("n") >= 2)
     linked = skew.salted_join(links, shared.select("grp"), "grp", hot, "node", "left_semi").checkpoint()
     degree = linked.groupBy("node").agg(F.count(F.lit(1)).alias("deg"))
-    connectors = linked.join(degree.where(F.col("deg") >= 2).select("node"), "node", "left_semi").checkpoint()
-    conn_sizes = connectors.groupBy("grp").agg(F.count(F.lit(1)).alias("n"))
-    conn_hot = skew.hot_key_salts(conn_sizes, "grp", "n", rows_per_task=rows_per_task).checkpoint()
-    group_labels = (
-        shared.join(conn_sizes.select("grp"), "grp", "left_semi")
-        .select("grp", F.col("gmin").alias("label"))
-        .checkpoint()
-    )
-
-    def step(labels: DataFrame) -> DataFrame:
-        node_labels = _min_label(connectors, labels, "grp", "node", conn_hot, "node")
-        pulled = connectors.join(node_labels, "node").groupBy("grp").agg(F.min("label").alias("pulled"))
-        return labels.join(pulled, "grp", "left").select(
-            "grp", F.least(F.col("label"), F.coalesce(F.col("pulled"), F.col("label"))).alias("label")
-        )
-
-    while True:
-        # Two propagation steps per checkpointed round.
-        moved = (
-            step(step(group_labels))
-            .join(group_labels.withColumnRenamed("label", "_before"), "grp")
-            .withColumn("_moved", F.col("label") < F.col("_before"))
-            .drop("_before")
-            .checkpoint()
-        )
-        group_labels = moved.select("grp", "label")
-        if moved.where(F.col("_moved")).limit(1).count() == 0:
-            break
-    final_groups = shared.join(group_labels, "grp", "left").select(
-        "grp", F.coalesce(F.col("label"), F.col("gmin")).alias("label")
+    connectors = linked.join(degree.where(F.col("deg") >= 2).select("node"), "node", "left_semi")
+    links = skew.salted_join(connectors, shared.select("grp", "gmin"), "grp", hot, "node", "inner")
+    joined = components.connected_components(links.select("node", "gmin"), rows_per_task)
+    final_groups = shared.join(joined, shared["gmin"] == joined["node"], "left").select(
+        "grp", F.coalesce("component", "gmin").alias("label")
     )
     labels = _min_label(linked, final_groups, "grp", "node", hot, "node")
     return labels

@@ -54,8 +54,8 @@ def duplicate_keys(
     products: DataFrame, run_date: str | dt.date, require_marker: bool = False
 ) -> DataFrame:
     """``(group_title, n)``: keys of at least 2 live products created before ``run_date``."""
-    counts = keyed_counts(live_keyed(products, require_marker), run_date)
-    return counts.where(F.col("n") >= 2).select("group_title", "n")
+    keyed = live_keyed(catalog.created_before(products, run_date), require_marker)
+    return keyed.groupBy("group_title").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
 
 
 def expand_members(

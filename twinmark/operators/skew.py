@@ -43,10 +43,11 @@ def hot_key_salts(
     """``(key, _salts)`` for keys whose count needs more than one task.
 
     ``counts`` holds one row per key. At most ``max_hot_keys`` keys (the
-    largest) are returned, each with ``ceil(count / rows_per_task)`` salts.
+    largest, ties by key) are returned, each with ``ceil(count / rows_per_task)``
+    salts.
     """
     over = counts.where(F.col(count_col) > rows_per_task)
-    top = over.orderBy(F.desc(count_col)).limit(max_hot_keys)
+    top = over.orderBy(F.desc(count_col), key).limit(max_hot_keys)
     return top.select(key, F.ceil(F.col(count_col) / F.lit(rows_per_task)).cast("int").alias(SALTS))
 
 

@@ -55,13 +55,7 @@ def _join(root: str, name: str) -> str:
     return os.path.join(root, name)
 
 
-def known_missing(path: str) -> bool:
-    """True when ``path`` is on the local file system and does not exist.
-
-    Remote paths return False; readers then rely on the missing-path error.
-    """
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    elif "://" in path:
-        return False
-    return not os.path.exists(path)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the file system that Spark would read it from."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)

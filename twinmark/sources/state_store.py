@@ -25,7 +25,6 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,9 +51,9 @@ def new_attempt() -> str:
     return "a" + uuid.uuid4().hex[:16]
 
 
-def run_id_for(run_date: dt.date) -> int:
-    """Run id of a dated run: ``yyyymmdd``, so one date maps to one run."""
-    return run_date.year * 10000 + run_date.month * 100 + run_date.day
+def run_id_for(run_date: dt.date, bootstrap: bool = False) -> int:
+    """Run id ``yyyymmdd1`` of a daily run, ``yyyymmdd0`` of a bootstrap: a date has one run of each kind."""
+    return int(f"{run_date:%Y%m%d}{0 if bootstrap else 1}")
 
 
 class SuggestionStore:
@@ -81,12 +80,9 @@ class SuggestionStore:
 
     def runs(self) -> DataFrame:
         """Published runs, one row each."""
-        if session.known_missing(self._path("runs")):
-            return self.spark.createDataFrame([], RUNS_SCHEMA)
-        try:
-            return self.spark.read.schema(RUNS_SCHEMA).parquet(self._path("runs"))
-        except AnalysisException:
+        if not session.path_exists(self.spark, self._path("runs")):
             return self.spark.createDataFrame([], RUNS_SCHEMA)
+        return self.spark.read.schema(RUNS_SCHEMA).parquet(self._path("runs"))
 
     def published_attempts(self) -> dict[int, str]:
         """Published run id -> its attempt; one small row per run reaches the Spark driver.
