@@ -54,7 +54,7 @@ def targets(sizes: Sequence[int], weights: Sequence[int], total: Fraction, max_r
 
 def with_sizes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """``(id, source, size)`` with the number of words of every whole text."""
-    size = F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
+    size = F.size(F.array_remove(F.split(F.coalesce(F.col(text_col), F.lit("")), r"[\x20\x09-\x0D]+"), ""))
     return docs.select(F.col(id_col), F.col(source_col), size.cast("long").alias("size"))
 
 
