@@ -37,6 +37,8 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 HASH_SEED = 42
 
+# Text bytes fingerprinted at once: every shingle becomes 64 votes.
+_SLICE_BYTES = 1_000_000
 # Children of an index node.
 _FANOUT = 16
 # Fingerprints searched for at once, and read before a search starts.
@@ -178,6 +180,7 @@ def near_duplicates(
         "_text",
         [StructField("code", LongType())],
         lambda texts: [pa.array(fingerprints(texts, shingle_words).view(np.int64))],
+        slice_bytes=_SLICE_BYTES,
     )
     coded = coded.select("_id", "code").checkpoint()
     codes = coded.groupBy("code").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n")).checkpoint()

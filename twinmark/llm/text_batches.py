@@ -56,6 +56,7 @@ def with_columns(
     text_col: str,
     fields: list[StructField],
     compute: Callable[[pa.Array], list[pa.Array]],
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """``docs`` plus ``fields``, which ``compute`` derives from slices of the text column.
 
@@ -67,7 +68,7 @@ def with_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, text_col):
+            for part in slices(batch, text_col, slice_bytes):
                 columns = [part.column(name) for name in kept] + compute(part.column(text_col))
                 yield pa.RecordBatch.from_arrays(columns, names=kept + [f.name for f in fields])
 
