@@ -16,6 +16,8 @@ text counts as empty. Repeated rows with one id form one group of that id.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,31 +26,33 @@ HOT_SHARE = 0.001
 
 
 def normalised(text: Column) -> Column:
-    return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
+    spaced = reduce(lambda t, c: F.replace(t, F.lit(c), F.lit(" ")), "\t\n\v\f\r", F.coalesce(text, F.lit("")))
+    return F.when(F.contains(spaced, F.lit("  ")), F.regexp_replace(spaced, " {2,}", " ")).otherwise(spaced)
 
 
 def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, keep_id, group_size, text_sha256)``, one row per row of ``docs``."""
-    rows = docs.select(F.col(id_col).alias("_id"), normalised(F.col(text_col)).alias("_text")).withColumn(
-        "_digest", F.sha2("_text", 256)
-    )
-    sizes = rows.groupBy("_digest").agg(F.count(F.lit(1)).alias("_n"))
-    hot = sizes.where(F.col("_n") > F.greatest(F.lit(2), docs.select(F.count(F.lit(1)) * HOT_SHARE).scalar())).select("_digest")
+    rows = docs.select(F.col(id_col).alias("_id"), normalised(F.col(text_col)).alias("_text")).withColumn("_hash", F.xxhash64("_text"))
+    sizes = rows.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n"))
+    limit = docs.select(F.greatest(F.lit(2), F.count(F.lit(1)) * HOT_SHARE)).scalar()
+    hot = F.broadcast(sizes.where(F.col("_n") > limit).select("_hash"))
 
-    same = Window.partitionBy("_text")
-    ranged = rows.join(F.broadcast(hot), "_digest", "left_anti").repartitionByRange("_text")
+    # Splitters are the first characters and the hash, so that a sample of them stays small.
+    ranged = rows.join(hot, "_hash", "left_anti").withColumn("_head", F.substring("_text", 1, 32)).repartitionByRange("_head", "_hash")
+    same = Window.partitionBy("_head", "_hash", "_text").orderBy(F.asc_nulls_last("_id"))
+    whole = same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     spread = ranged.select(
         "_id",
-        F.first("_id").over(same.orderBy(F.asc_nulls_last("_id"))).alias("_keep"),
-        F.count(F.lit(1)).over(same.orderBy(F.asc_nulls_last("_id")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_n"),
-        "_digest",
+        F.first("_id").over(same).alias("_keep"),
+        F.count(F.lit(1)).over(whole).alias("_n"),
+        F.sha2("_text", 256).alias("_digest"),
     )
-    crowded = rows.join(F.broadcast(hot), "_digest", "left_semi")
-    buckets = crowded.groupBy("_text").agg(
-        F.min("_id").alias("_keep"), F.count(F.lit(1)).alias("_n"), F.first("_digest").alias("_digest")
+    crowded = rows.join(hot, "_hash", "left_semi")
+    buckets = crowded.groupBy("_text").agg(F.min("_id").alias("_keep"), F.count(F.lit(1)).alias("_n"))
+    bucketed = crowded.select("_id", F.sha2("_text", 256).alias("_digest")).join(
+        F.broadcast(buckets.select(F.sha2("_text", 256).alias("_digest"), "_keep", "_n")), "_digest"
     )
-    bucketed = crowded.select("_id", "_digest").join(F.broadcast(buckets.drop("_text")), "_digest")
-    return spread.unionByName(bucketed).select(
+    return spread.unionByName(bucketed.select("_id", "_keep", "_n", "_digest")).select(
         F.col("_id").alias(id_col),
         F.col("_keep").alias("keep_id"),
         F.col("_n").alias("group_size"),
