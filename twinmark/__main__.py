@@ -16,9 +16,9 @@ import inspect
 from pyspark.sql import SparkSession
 
 from twinmark import session
-from twinmark.jobs import detection, feed_jobs, profiles, runs, suggestions
+from twinmark.jobs import detection, feed_jobs, nightly, profiles, runs, suggestions
 
-JOB_MODULES = [detection, runs, suggestions, profiles, feed_jobs]
+JOB_MODULES = [detection, runs, suggestions, profiles, feed_jobs, nightly]
 
 
 def available_jobs() -> dict:
@@ -51,7 +51,10 @@ def main() -> None:
     if args.job not in jobs or not args.tables_dir:
         parser.error(f"give a job from --list and a tables folder (got {args.job!r})")
     given = {name: value for name, value in (("run_date", args.run_date), ("state_dir", args.state)) if value}
-    unknown = set(given) - set(inspect.signature(jobs[args.job]).parameters)
+    parameters = inspect.signature(jobs[args.job]).parameters
+    if "state_dir" in parameters and parameters["state_dir"].default is inspect.Parameter.empty and not args.state:
+        parser.error(f"{args.job} needs --state")
+    unknown = set(given) - set(parameters)
     if unknown:
         parser.error(f"{args.job} takes no {', '.join(sorted(unknown))}")
     spark = SparkSession.builder.appName(f"twinmark-{args.job}")

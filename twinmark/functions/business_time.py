@@ -9,6 +9,7 @@ epoch microseconds, then converted to the business zone.
 from __future__ import annotations
 
 import datetime as dt
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +34,11 @@ def to_datetime(t: str | dt.datetime) -> dt.datetime:
     return t if isinstance(t, dt.datetime) else dt.datetime.fromisoformat(t)
 
 
+def business_today() -> dt.date:
+    """Today's date in the business zone."""
+    return dt.datetime.now(ZoneInfo(BUSINESS_ZONE)).date()
+
+
 def midnight(d: str | dt.date) -> Column:
     """Midnight of ``d`` as a ``timestamp_ntz`` literal."""
     return ntz_literal(dt.datetime.combine(to_date(d), dt.time(0)))

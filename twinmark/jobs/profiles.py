@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from twinmark.jobs import DEFAULT_RUN_DATE, DEFAULT_TOP_K
-from twinmark.operators import clusters, profile
+from twinmark.operators import clusters, near_codes, profile
 from twinmark.sources import tables
 
 
@@ -53,6 +53,11 @@ def approx_group_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
     return profile.approx_group_size_quantiles(tables.read_products(spark, tables_dir))
 
 
+def near_code_twins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Likely duplicates whose codes differ by stray spaces or one character."""
+    return near_codes.near_code_twins(tables.read_products(spark, tables_dir))
+
+
 def approx_hot_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys holding about one percent or more of the live keyed products."""
     return profile.approx_hot_keys(tables.read_products(spark, tables_dir))

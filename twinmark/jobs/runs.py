@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from twinmark import session
 from twinmark.functions.business_time import default_run_ts
 from twinmark.jobs import DEFAULT_BACKFILL_FIRST, DEFAULT_BACKFILL_LAST, DEFAULT_RUN_DATE
-from twinmark.operators import skew, state
-from twinmark.plans import suggest
+from twinmark.operators import merge, skew, state
+from twinmark.plans import reconcile, suggest
 from twinmark.sources import schemas, tables
-from twinmark.sources.state_store import SuggestionStore
+from twinmark.sources.state_store import SuggestionStore, run_date_of
 
 RUN_COLUMNS = [
     "product_duplicate_id", "title", "product_id", "external_id", "deleted_at", "created_at", "updated_at",
@@ -94,8 +94,7 @@ def backfill_daily_runs(
     rows = store.run_members(run_ids[0])
     for r in run_ids[1:]:
         rows = rows.unionByName(store.run_members(r))
-    run_date = F.to_date(F.substring(F.col("run_id").cast("string"), 1, 8), "yyyyMMdd")
-    return rows.select(run_date.alias("run_date"), "title", "product_id", "external_id")
+    return rows.select(run_date_of("run_id").alias("run_date"), "title", "product_id", "external_id")
 
 
 def run_metrics(
@@ -152,3 +151,41 @@ def consolidate_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.run_members(1).select(
         "product_duplicate_id", "title", "product_id", "external_id", F.col("created_at").alias("first_seen")
     )
+
+
+def reconcile_suggestions(
+    spark: SparkSession, tables_dir: str, run_date: dt.date = DEFAULT_RUN_DATE, state_dir: str | None = None
+) -> DataFrame:
+    """Stored suggestions to keep, add and drop for today's catalog, also written as a new state.
+
+    The new state goes to ``state_dir``, a folder without runs, and is complete
+    once its run is published; the stored tables stay as they are.
+    """
+    store = _open_store(spark, tables_dir, "reconciled", with_base=False, state_dir=state_dir)
+    if store.published_run_ids():
+        raise ValueError(f"{store.root} already holds suggestions; give a new folder")
+    session.checkpoint_root(spark)
+    headers = tables.read_headers(spark, tables_dir)
+    pairs = reconcile.compare(tables.read_products(spark, tables_dir), headers, tables.read_members(spark, tables_dir)).checkpoint()
+    run_ts = default_run_ts(run_date)
+    planned = reconcile.plan_reconciled(pairs, headers, run_ts)
+    store.write_run(1, planned.headers, planned.members, run_date, run_ts, "reconciled")
+    return pairs.select("title", "product_id", "action")
+
+
+def merge_suggested_products(
+    spark: SparkSession, tables_dir: str, run_date: dt.date = DEFAULT_RUN_DATE, state_dir: str | None = None
+) -> DataFrame:
+    """The catalog after merging the suggested groups, written as a new products table and read back.
+
+    The table goes to ``state_dir`` or a new folder; an existing one is never overwritten.
+    """
+    merged = merge.merge_suggested(
+        tables.read_products(spark, tables_dir),
+        tables.read_headers(spark, tables_dir),
+        tables.read_members(spark, tables_dir),
+        default_run_ts(run_date),
+    )
+    path = tables.table_path(state_dir or session.new_work_dir(spark, "merged"), tables.PRODUCTS)
+    merged.write.parquet(path)
+    return spark.read.parquet(path)

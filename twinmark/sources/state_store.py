@@ -25,7 +25,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,6 +56,11 @@ def run_id_for(run_date: dt.date, bootstrap: bool = False) -> int:
     return int(f"{run_date:%Y%m%d}{0 if bootstrap else 1}")
 
 
+def run_date_of(run_id: str) -> Column:
+    """Date of the run that a run-id column names."""
+    return F.to_date(F.substring(F.col(run_id).cast("string"), 1, 8), "yyyyMMdd")
+
+
 class SuggestionStore:
     """Headers and members as published run folders over an optional read-only base."""
 
