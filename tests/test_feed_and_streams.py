@@ -110,11 +110,12 @@ def test_stream_catalog_survives_restart_and_matches_replay(spark, odd_dir, odd_
     assert quarantined == {r.seq for r in feed.quarantine(tables.read_feed(spark, odd_dir)).collect()}
 
 
-def test_stream_suggestions_do_not_depend_on_batches(spark, odd_dir, odd_tables):
+@pytest.mark.parametrize("rows_per_task", [3, 1_000_000])
+def test_stream_suggestions_do_not_depend_on_batches(spark, odd_dir, odd_tables, rows_per_task):
     products, records = odd_tables
     folder = split_feed(spark, odd_dir, 3)
     work = tempfile.mkdtemp(prefix="stream-suggest-")
-    sink = feed_stream.SuggestionUpkeep(spark, products, work)
+    sink = feed_stream.SuggestionUpkeep(spark, products, work, rows_per_task)
     feed_stream.run_until_caught_up(stream_of(spark, folder), sink, os.path.join(work, "checkpoint"))
     got = {(r.title, r.product_id) for r in sink.suggestions().collect()}
     catalog = products.select(*schemas.PRODUCT_COLUMNS).unionByName(
@@ -134,7 +135,7 @@ def test_stream_alerts_emit_each_key_once(spark, odd_dir, odd_tables):
     feed_stream.run_until_caught_up(stream_of(spark, folder), sink, os.path.join(work, "checkpoint"))
     alerts = sink.alerts()
     assert alerts.groupBy("group_title").count().where(F.col("count") > 1).count() == 0
-    one_batch = feed_stream.DuplicateAlerts(spark, products, tempfile.mkdtemp(prefix="alerts-one-"))
+    one_batch = feed_stream.DuplicateAlerts(spark, products, tempfile.mkdtemp(prefix="alerts-one-"), rows_per_task=3)
     one_batch(tables.read_feed(spark, odd_dir), 0)
     assert set(alerts.collect()) == set(one_batch.alerts().collect())
 

@@ -57,7 +57,14 @@ def test_member_expansion_with_salting_matches_sql(spark, small_dir):
 def test_ids_are_consecutive_over_many_partitions(spark):
     titles = spark.range(5000).select(F.format_string("T%05d", F.col("id")).alias("title")).repartition(13)
     base = spark.createDataFrame([(41,)], "id long")
-    got = ids.assign_consecutive_ids(titles, "title", ids.next_id_base(base)).collect()
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        numbered = ids.assign_consecutive_ids(titles, "title", ids.next_id_base(base))
+        assert numbered.select(F.spark_partition_id()).distinct().count() > 1
+        got = numbered.collect()
+    finally:
+        spark.conf.unset(merging)
     assert sorted(r.id for r in got) == list(range(42, 5042))
     assert [r.title for r in sorted(got, key=lambda r: r.id)] == [f"T{i:05d}" for i in range(5000)]
 
@@ -86,6 +93,16 @@ def test_interrupted_run_is_invisible_and_retry_writes_once(spark, small_dir):
     assert written.groupBy("title", "product_id").count().where(F.col("count") > 1).count() == 0
 
 
+def test_upsert_with_salted_joins_writes_the_same_rows(spark, small_dir):
+    products = tables.read_products(spark, small_dir)
+    stored = tables.read_headers(spark, small_dir), tables.read_members(spark, small_dir)
+    plans = [
+        suggest.plan_daily(products, *stored, "2025-01-01", mode="upsert", rows_per_task=rows) for rows in (3, 1_000_000)
+    ]
+    salted, plain = (Counter(map(tuple, plan.members.collect())) for plan in plans)
+    assert salted == plain and salted
+
+
 def test_backfill_second_day_matches_daily_sql_on_first_day_state(spark, small_dir):
     store = SuggestionStore(
         spark, tempfile.mkdtemp(prefix="backfill-"),

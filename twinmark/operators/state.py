@@ -66,8 +66,11 @@ def header_member_pairs(
 def title_products(
     headers: DataFrame, members: DataFrame, rows_per_task: int = skew.DEFAULT_ROWS_PER_TASK
 ) -> DataFrame:
-    """Distinct ``(title, product_id)`` stored, non-NULL product ids only."""
-    rows = members.where(F.col("product_id").isNotNull()).select(PDID, "product_id").distinct()
+    """Distinct ``(title, product_id)`` stored, non-NULL product ids only.
+
+    The join comes first, so only members of the given headers are compared.
+    """
+    rows = members.where(F.col("product_id").isNotNull()).select(PDID, "product_id")
     joined = with_header_columns(rows, headers, "product_id", rows_per_task)
     return joined.select("title", "product_id").distinct()
 
