@@ -59,6 +59,26 @@ def test_near_duplicate_groups_match_all_pairs(spark):
     assert len(set(group)) < len(texts)
 
 
+def test_one_row_of_each_near_group_stays_with_null_and_repeated_ids(spark):
+    def near(seed):
+        words = sentence(seed, 120).split()
+        texts = [" ".join(words[:i] + ["changed"] + words[i + 1 :]) for i in range(120)]
+        code = brute_fingerprint(texts[0])
+        return texts[0], next(t for t in texts[1:] if (brute_fingerprint(t) ^ code).bit_count() <= 3)
+
+    (a, a2), (b, b2), (c, c2), (d, d2), (e, e2) = map(near, range(5))
+    alone = [sentence(i, 60) for i in range(20, 24)]
+    rows = [(5, a), (9, a2), (2, b), (5, b2), (None, c), (7, c2), (None, d), (None, d2), (3, e), (3, e2), (3, e)]
+    rows += [(None, alone[0]), (None, alone[1]), (9, alone[2]), (4, alone[3]), (4, alone[3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = simhash.without_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    found = [tuple(r) for r in kept.collect()]
+    certain = {(5, a), (2, b), (7, c2), (None, alone[0]), (None, alone[1]), (9, alone[2]), (4, alone[3])}
+    assert len(found) == len(certain) + 2 and certain <= set(found)
+    assert len({(None, d), (None, d2)} & set(found)) == len({(3, e), (3, e2)} & set(found)) == 1
+
+
 @pytest.mark.parametrize("count", [1, 50, 3000])
 def test_gray_index_finds_every_near_code(count):
     pick = np.random.default_rng(count)

@@ -15,7 +15,8 @@ drops a whole node as soon as they exceed the distance. It reports a chain of
 links per key, not all pairs.
 
 A text without words (null, empty, white space) has the fingerprint zero and is
-linked like any other. Rows that repeat an id get the same group.
+linked like any other. Only texts link documents: rows that repeat an id, or have
+none, can be in different groups.
 """
 
 from __future__ import annotations
@@ -220,7 +221,10 @@ def near_duplicates(
 
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
-    """The rows of ``docs`` that stand for their group: those with its smallest id."""
-    groups = near_duplicates(docs, id_col=id_col, text_col=text_col, **settings)
-    dropped = groups.where(~F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_gone"))
-    return docs.join(dropped, F.col(id_col).eqNullSafe(F.col("_gone")), "left_anti")
+    """``docs`` with one row of each group: one with its smallest id, or any if no row has an id."""
+    # Ids can be null or repeated, so a row is known by its id and text together. Null ids come last.
+    own = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.sha2(F.col(text_col), 256).alias("text"))
+    rows = docs.withColumn("_row", own)
+    groups = near_duplicates(rows, id_col="_row", text_col=text_col, **settings)
+    dropped = groups.where(F.col("_row") != F.col("component_id")).select("_row")
+    return rows.join(dropped, "_row", "left_anti").dropDuplicates(["_row"]).select(*docs.columns)
