@@ -142,3 +142,13 @@ def test_benchmark_passages_match_window_search(spark):
     result = decontaminate.find_passages(documents(spark, texts), table).collect()
     assert {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in result} == expected
     assert any(names for _, _, names in expected.values())
+
+
+def test_only_texts_with_benchmark_passages_go_with_null_and_repeated_ids(spark):
+    passage = sentence(500, 25)
+    items = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    clean = [(None, sentence(1, 30)), (None, None), (5, sentence(2, 30)), (6, sentence(3, 30)), (6, sentence(3, 30))]
+    docs = spark.createDataFrame(clean + [(None, f"so {passage}"), (5, f"{passage} end"), (8, passage)], "doc_id long, text string")
+    kept = decontaminate.without_passages(docs, items)
+    assert kept.columns == docs.columns
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, clean))

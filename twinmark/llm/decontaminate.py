@@ -138,7 +138,9 @@ def _occurrences(split: DataFrame, windows: DataFrame, length: int) -> DataFrame
 
 
 def without_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
-    """The rows of ``docs`` whose id has no text that repeats a benchmark window."""
-    found = find_passages(docs, items, id_col, text_col, **settings)
-    dropped = found.where(F.col("n_hit") > 0).select(F.col(id_col).alias("_gone"))
-    return docs.join(dropped, F.col(id_col).eqNullSafe(F.col("_gone")), "left_anti")
+    """The rows of ``docs`` whose text repeats no benchmark window."""
+    # Ids can be null or repeated, so a row is known by its id and text together.
+    rows = docs.withColumn("_row", F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text")))
+    found = find_passages(rows, items, "_row", text_col, **settings)
+    dropped = found.where(F.col("n_hit") > 0).select("_row")
+    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
