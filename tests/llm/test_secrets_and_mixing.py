@@ -65,5 +65,15 @@ def test_mix_comes_near_its_targets(spark, seed):
     assert mixing.mixed(docs, seed=seed).count() == sum(r.copies for r in rows)
 
 
+def test_rows_with_null_and_repeated_ids_are_drawn_one_by_one(spark):
+    texts = [sentence(i, 5 + i % 40) for i in range(300)] + ["the same text"] * 30
+    docs = documents(spark, texts).selectExpr("if(doc_id % 4 = 0, 7, null) doc_id", "text", "if(doc_id % 3 = 0, 'a', 'b') source")
+    drawn = mixing.copies(mixing.with_sizes(docs), weights=(1, 5)).collect()
+    taken = mixing.mixed(docs, weights=(1, 5)).collect()
+    for source in ("a", "b"):
+        target = next(r.target for r in drawn if r.source == source)
+        assert abs(sum(len(r.text.split()) for r in taken if r.source == source) - target) <= 0.05 * target
+
+
 def test_empty_corpus_gives_an_empty_mix(spark):
     assert mixing.mixed(documents(spark, ["a"]).limit(0)).count() == 0

@@ -118,8 +118,17 @@ def copies(
 
 
 def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **settings) -> DataFrame:
-    """``docs`` with every row as often as the mix takes it. Rows that share an id are drawn together."""
-    drawn = copies(with_sizes(docs, id_col, text_col, source_col), id_col=id_col, source_col=source_col, **settings)
-    times = drawn.groupBy(F.col(id_col).alias("_drawn")).agg(F.max("copies").cast("int").alias("_copies")).where(F.col("_copies") > 0)
-    joined = docs.join(times, F.col(id_col).eqNullSafe(F.col("_drawn")))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[docs[c] for c in docs.columns])
+    """``docs`` with every row as often as the mix takes it.
+
+    Rows equal in id, source and text are drawn one by one; which of them gets which copies is open.
+    """
+    # Ids can be null or repeated, so a row is known by its id, source and text together.
+    own = F.struct(F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.xxhash64(text_col).alias("text"))
+    rows = docs.withColumn("_row", own)
+    drawn = copies(with_sizes(rows, "_row", text_col, source_col), id_col="_row", source_col=source_col, **settings)
+    times = drawn.groupBy("_row").agg(F.sum("copies").alias("_total"), F.count(F.lit(1)).alias("_n")).where(F.col("_total") > 0)
+    # Equal rows share their copies evenly.
+    place = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
+    shared = rows.join(times, "_row").withColumn("_place", place.cast("long"))
+    shared = shared.withColumn("_copies", F.expr("_place * _total div _n - (_place - 1) * _total div _n")).where(F.col("_copies") > 0)
+    return shared.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*docs.columns)
