@@ -73,6 +73,13 @@ def test_page_text_keeps_blocks_in_order():
     assert html_text.main_texts(model, [page, None, ""]) == ["A & B\nFirst bold text, long enough to be read.\nCafé — second.", "", ""]
 
 
+@pytest.mark.parametrize("start", ["<p>", "<article><p>", "<span></span><p>", "", "<img src=x>"])
+def test_head_without_end_tag_hides_no_text(start):
+    head = "<!doctype html><html><head>\n<meta charset=utf-8><title>T</title><noscript><p>no</p></noscript><style>p {}</style>\n"
+    blocks = html_text._Page(f"{head}{start}First text.<p>Second text.").blocks
+    assert [text for text, *_ in blocks] == ["First text.", "Second text."]
+
+
 def test_urls_follow_the_longest_rule_or_the_model(spark):
     urls = [
         "http://a.com/x", "https://EXAMPLE.com/en/1?q=/", "http://www.example.com/en/", "http://m.b.net/es/9", "http://com", "ftp://xcom/",

@@ -28,6 +28,8 @@ _BLOCKS = frozenset(
     "textarea tfoot th thead tr ul".split()
 )
 _HIDDEN = frozenset("head iframe noscript object script style svg template title".split())
+# Start tags that can stand in a head; any other one, and text, ends it.
+_IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that end when one of the same kind, or any other block for p, begins.
 _SAME_ENDS = {"li": ("ul", "ol", "menu"), "dt": ("dl",), "dd": ("dl",), "tr": ("table",), "td": ("tr",), "th": ("tr",), "option": ("select",)}
@@ -81,6 +83,8 @@ class _Page(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1][0] == "head" and tag not in _IN_HEAD:
+            self.leave(("head",))
         if tag == "br":
             self.parts.append(" ")
         if tag in _BLOCKS:
@@ -109,6 +113,8 @@ class _Page(HTMLParser):
         self.leave((tag,))
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self.leave(("head",))
         _, _, hidden, linked, _ = self.open[-1]
         if not hidden:
             self.parts.append(data)
