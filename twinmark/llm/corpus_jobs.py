@@ -10,7 +10,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinmark.llm import decontaminate, exact_dedup, html_text, language_id, mixing, quality, repeated_passages, secrets, simhash, url_filter
+from twinmark.llm import (
+    decontaminate,
+    exact_dedup,
+    html_text,
+    language_id,
+    mixing,
+    quality,
+    repeated_passages,
+    secrets,
+    simhash,
+    token_counts,
+    url_filter,
+)
+
+# Tokens that fit into one training sequence.
+SEQUENCE_TOKENS = 512
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -110,3 +125,14 @@ def page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = _table(spark, tables_dir, "pages").select("page_id", "url", "html")
     found = html_text.with_main_text(pages, html_text.train())
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds one training sequence."""
+    counted = token_counts.with_token_count(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return counted.select(
+        "doc_id",
+        F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > SEQUENCE_TOKENS).alias("over_limit"),
+    )
