@@ -73,19 +73,32 @@ def valid_inserts(feed: DataFrame) -> DataFrame:
 def fold_changes(changes: DataFrame) -> DataFrame:
     """Per id: the last upsert's columns, the first upsert's seq and the last delete.
 
-    ``changes`` are valid records, one per seq. Partial aggregation per id.
+    ``changes`` are valid records; copies of a seq do no harm. Partial aggregation per id.
     """
-    up = F.col("op").isin(*UPSERT_OPS)
-    dele = F.col("op") == "delete"
+    up = F.when(F.col("op").isin(*UPSERT_OPS), F.col("seq"))
+    dele = F.when(F.col("op") == "delete", F.col("seq"))
     return changes.groupBy("id").agg(
-        F.max_by(F.struct(*REPLACED), F.when(up, F.col("seq"))).alias("last_up"),
-        F.min(F.when(up, F.col("seq"))).alias("first_up_seq"),
-        F.max(F.when(dele, F.col("seq"))).alias("last_del_seq"),
-        F.max_by(F.col("deleted_at"), F.when(dele, F.col("seq"))).alias("last_del_at"),
+        F.max_by(F.struct(*REPLACED), up).alias("last_up"),
+        F.max(up).alias("last_up_seq"),
+        F.min(up).alias("first_up_seq"),
+        F.max(dele).alias("last_del_seq"),
+        F.max_by(F.col("deleted_at"), dele).alias("last_del_at"),
         F.max("seq").alias("last_seq"),
     )
 
 
+def merge_folded(folded: DataFrame) -> DataFrame:
+    """One row per id from several foldings of parts of a feed, in any order and with records in common."""
+    return folded.groupBy("id").agg(
+        F.max_by("last_up", "last_up_seq").alias("last_up"),
+        F.max("last_up_seq").alias("last_up_seq"),
+        F.min("first_up_seq").alias("first_up_seq"),
+        F.max("last_del_seq").alias("last_del_seq"),
+        F.max_by("last_del_at", "last_del_seq").alias("last_del_at"),
+        F.max("last_seq").alias("last_seq"),
+    )
+
+
 def apply_folded(products: DataFrame, folded: DataFrame) -> DataFrame:
     """Catalog after applying ``folded`` changes (see :func:`fold_changes`) by id.
 
@@ -192,8 +205,12 @@ def new_product_counts(inserts: DataFrame) -> DataFrame:
     )
 
 
+def lowest_seq_per_id(inserts: DataFrame) -> DataFrame:
+    """Of several inserts of an id the one with the lowest seq, as a product row plus ``seq``."""
+    first = inserts.groupBy("id").agg(F.min_by(F.struct(*schemas.PRODUCT_COLUMNS[1:], "seq"), F.col("seq")).alias("r"))
+    return first.select("id", "r.*")
+
+
 def first_inserts(products: DataFrame, feed: DataFrame) -> DataFrame:
     """Valid inserts of ids not in ``products``, the lowest seq per id, as product rows plus ``seq``."""
-    ins = valid_inserts(feed).join(products.select("id"), "id", "left_anti")
-    first = ins.groupBy("id").agg(F.min_by(F.struct(*schemas.PRODUCT_COLUMNS[1:], "seq"), F.col("seq")).alias("r"))
-    return first.select("id", "r.*")
+    return lowest_seq_per_id(valid_inserts(feed).join(products.select("id"), "id", "left_anti"))

@@ -59,3 +59,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the file system that Spark would read it from."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of the folder ``path``, none if it does not exist; one listing, no file is opened."""
+    if not path_exists(spark, path):
+        return []
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(hadoop_path)
+    return [entry.getPath().getName() for entry in found]
