@@ -75,11 +75,18 @@ def title_products(
     return joined.select("title", "product_id").distinct()
 
 
+def merged_counts(counts: DataFrame) -> DataFrame:
+    """:func:`member_counts` of all members from those of parts of them, one part per run for example."""
+    return counts.groupBy(PDID).agg(F.sum("n_rows").alias("n_rows"), F.sum("n_products").alias("n_products"))
+
+
 def _paired_headers(headers: DataFrame, members: DataFrame) -> DataFrame:
     """Headers that have member rows, with their member-row and product counts."""
-    return headers.join(
-        member_counts(members).withColumnRenamed(PDID, "id"), "id", "inner"
-    )
+    return _with_counts(headers, member_counts(members))
+
+
+def _with_counts(headers: DataFrame, counts: DataFrame) -> DataFrame:
+    return headers.join(counts.withColumnRenamed(PDID, "id"), "id", "inner")
 
 
 def title_member_count(headers: DataFrame, members: DataFrame) -> DataFrame:
@@ -106,8 +113,13 @@ def suggestion_report(headers: DataFrame, members: DataFrame) -> DataFrame:
     Counts every stored member row with a product id over all headers of the
     title, so repeated appends inflate it (see :func:`suggestion_report_distinct`).
     """
+    return report_of_counts(headers, member_counts(members))
+
+
+def report_of_counts(headers: DataFrame, counts: DataFrame) -> DataFrame:
+    """:func:`suggestion_report` from member counts per header, without the member rows."""
     return (
-        _paired_headers(headers, members)
+        _with_counts(headers, counts)
         .groupBy("title")
         .agg(
             F.sum("n_products").cast("long").alias("Products Count"),

@@ -12,6 +12,7 @@ import os
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # Settings a catalog job wants: adaptive execution re-plans joins and
@@ -68,3 +69,27 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     found = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(hadoop_path)
     return [entry.getPath().getName() for entry in found]
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create the file ``path`` with ``text`` in one step; False, and nothing changed, if it exists.
+
+    The text is written beside it and renamed without overwriting, as Spark does for
+    its own checkpoints. Of several writers only one succeeds.
+    """
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    draft = jvm.org.apache.hadoop.fs.Path(target.getParent(), f".{target.getName()}.{uuid.uuid4().hex}")
+    files = draft.getFileSystem(conf)
+    out = files.create(draft)
+    out.write(bytearray(text.encode()))
+    out.close()
+    keep_existing = spark.sparkContext._gateway.new_array(getattr(jvm, "org.apache.hadoop.fs.Options$Rename"), 0)
+    try:
+        jvm.org.apache.hadoop.fs.FileContext.getFileContext(draft.toUri(), conf).rename(draft, target, keep_existing)
+    except Py4JJavaError as error:
+        if "FileAlreadyExistsException" not in error.java_exception.getClass().getName():
+            raise
+        files.delete(draft, False)
+        return False
+    return True

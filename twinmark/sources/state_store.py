@@ -6,14 +6,21 @@ by a publish protocol::
     root/members/run_id=<r>/attempt=<a>/   member rows of run r (plus the title)
     root/headers/run_id=<r>/attempt=<a>/   header rows of run r (new headers and
                                            new versions of reused headers)
-    root/runs/run_id=<r>/attempt=<a>/      one row describing run r, written last
+    root/<table>/run_id=<r>/attempt=<a>/   further tables that a caller keeps per run
+    root/runs/run_id=<r>/attempt=<a>/      one row describing run r
+    root/versions/<n>                      names the attempt that made version n of the
+                                           state, written last
 
 Every write attempt goes to a fresh ``attempt`` folder and nothing is ever
-overwritten or deleted. A run counts only once a ``runs`` row names its
-attempt, so a crash between the writes leaves no partial or doubled rows
-visible, and a retry simply writes a new attempt. A published run is never
-written again. Readers list the published runs (one small row per run) and
-read exactly those attempt folders.
+overwritten or deleted. A run counts only once a version names its attempt, so a
+crash between the writes leaves no partial or doubled rows visible, and a retry
+simply writes a new attempt. A published run is never written again. Readers list
+the published runs (one small row per run) and read exactly those attempt folders.
+
+A run builds on the version it has read and publishes the next one. That file can
+be created once only: of two runs started on the same state, which would give out
+the same header ids, the second fails with :class:`StateChanged` and can be
+started again.
 
 Existing tables (for example the operational ``product_duplicates`` and
 ``product_duplicate_lists``) can be attached as a read-only base that all
@@ -24,6 +31,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +69,10 @@ def run_date_of(run_id: str) -> Column:
     return F.to_date(F.substring(F.col(run_id).cast("string"), 1, 8), "yyyyMMdd")
 
 
+class StateChanged(RuntimeError):
+    """Another run was published since this one read the state."""
+
+
 class SuggestionStore:
     """Headers and members as published run folders over an optional read-only base."""
 
@@ -76,6 +88,7 @@ class SuggestionStore:
         self.base_headers = base_headers
         self.base_members = base_members
         self._published: dict[int, str] | None = None
+        self._version = 0
 
     def _path(self, table: str, run_id: int | None = None, attempt: str | None = None) -> str:
         base = f"{self.root}/{table}"
@@ -83,23 +96,34 @@ class SuggestionStore:
             return base
         return f"{base}/run_id={run_id}" if attempt is None else f"{base}/run_id={run_id}/attempt={attempt}"
 
-    def runs(self) -> DataFrame:
-        """Published runs, one row each."""
+    def _versions(self) -> dict[int, str]:
+        """Version -> attempt that made it; one line per run reaches the Spark driver."""
+        numbers = [n for n in session.folder_names(self.spark, self._path("versions")) if n.isdigit()]
+        if not numbers:
+            return {}
+        lines = self.spark.read.text([f"{self._path('versions')}/{n}" for n in numbers]).collect()
+        return {int(version): attempt for version, attempt in (line[0].split() for line in lines)}
+
+    def _written_runs(self) -> DataFrame:
         if not session.path_exists(self.spark, self._path("runs")):
             return self.spark.createDataFrame([], RUNS_SCHEMA)
         return self.spark.read.schema(RUNS_SCHEMA).parquet(self._path("runs"))
 
+    def runs(self) -> DataFrame:
+        """Published runs, one row each."""
+        return self._written_runs().where(F.col("attempt").isin(list(self._versions().values())))
+
     def published_attempts(self) -> dict[int, str]:
         """Published run id -> its attempt; one small row per run reaches the Spark driver.
 
-        Kept until this store publishes a run; one writer per store folder is assumed.
+        Kept until this store publishes a run or finds that another one has.
         """
         if self._published is None:
-            rows = self.runs().select("run_id", "attempt", "published_at").collect()
-            chosen: dict[int, tuple] = {}
-            for r in sorted(rows, key=lambda r: (r["run_id"], r["published_at"] or dt.datetime.min)):
-                chosen.setdefault(r["run_id"], r["attempt"])
-            self._published = chosen
+            versions = self._versions()
+            rows = self._written_runs().select("run_id", "attempt").collect()
+            made = set(versions.values())
+            self._version = max(versions, default=0)
+            self._published = {r["run_id"]: r["attempt"] for r in rows if r["attempt"] in made}
         return dict(self._published)
 
     def published_run_ids(self) -> list[int]:
@@ -156,6 +180,16 @@ class SuggestionStore:
         schema = T.StructType(list(schemas.MEMBERS.fields) + [T.StructField("title", T.StringType(), True)])
         return self._read_runs("members", schema, [run_id])
 
+    def keeps(self, table: str, run_ids: list[int]) -> bool:
+        """Whether all of ``run_ids`` have published rows in a further ``table``."""
+        names = set(session.folder_names(self.spark, self._path(table)))
+        return all(f"run_id={r}" in names for r in run_ids)
+
+    def kept(self, table: str, schema: str, run_ids: list[int] | None = None) -> DataFrame:
+        """Rows of a further ``table`` that published runs keep."""
+        chosen = self.published_run_ids() if run_ids is None else run_ids
+        return self._read_runs(table, T.StructType.fromDDL(schema), chosen).drop("run_id")
+
     def write_run(
         self,
         run_id: int,
@@ -164,12 +198,14 @@ class SuggestionStore:
         run_date: dt.date | None = None,
         run_ts: dt.datetime | None = None,
         mode: str = "append",
+        further: Callable[[DataFrame], dict[str, DataFrame]] | None = None,
     ) -> bool:
         """Write and publish one run; returns False when it was already published.
 
         ``members`` carries the member columns plus ``title``. Members are written
-        first, headers next and the run row last, all into a fresh attempt
-        folder; the output of a failed attempt is never read.
+        first, headers next and the version last, all into a fresh attempt
+        folder; the output of a failed attempt is never read. ``further`` gets the
+        members as written and names more tables to publish with the run.
         """
         if self.is_published(run_id):
             return False
@@ -184,10 +220,16 @@ class SuggestionStore:
         headers.select(*schemas.HEADER_COLUMNS).observe(header_obs, counted).write.parquet(
             self._path("headers", run_id, attempt)
         )
-        marker = self.spark.createDataFrame(
+        if further:
+            written = self.spark.read.schema(schemas.MEMBERS).parquet(self._path("members", run_id, attempt))
+            for table, rows in further(written).items():
+                rows.write.parquet(self._path(table, run_id, attempt))
+        described = self.spark.createDataFrame(
             [(run_date, run_ts, mode, header_obs.get["rows"], member_obs.get["rows"])],
             "run_date date, run_ts timestamp_ntz, mode string, headers long, members long",
         ).withColumn("published_at", F.current_timestamp())
-        marker.coalesce(1).write.parquet(self._path("runs", run_id, attempt))
-        self._published = None
+        described.coalesce(1).write.parquet(self._path("runs", run_id, attempt))
+        version, self._published = self._version + 1, None
+        if not session.publish_text(self.spark, f"{self._path('versions')}/{version:09d}", f"{version} {attempt}"):
+            raise StateChanged(f"version {version} of {self.root} was published while run {run_id} was at work; start it again")
         return True
