@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -62,10 +63,58 @@ def test_page_left_out_of_training_is_read_well(left_out):
     model = html_text.train(pages[:left_out] + pages[left_out + 1 :])
     blocks = html_text._Page(pages[left_out]).blocks
     chosen = html_text.main_texts(model, [pages[left_out]])[0].split("\n")
-    wrong = sum((text in chosen) != marked for text, _, _, marked in blocks)
+    wrong = sum((text in chosen) != (state == 1) for text, _, _, state in blocks)
     assert wrong <= len(blocks) // 5
 
 
+@pytest.mark.parametrize("layout", labelled_pages.LAYOUTS)
+def test_layout_left_out_of_training_is_read_well(layout):
+    model = html_text.train(labelled_pages.all_pages(without=layout))
+    pages = labelled_pages.varied(layout, 40, seed=2)
+    right = total = 0
+    for page, text in zip(pages, html_text.main_texts(model, list(pages))):
+        chosen = text.split("\n")
+        blocks = html_text._Page(page).blocks
+        right += sum((text in chosen) == (state == 1) for text, _, _, state in blocks)
+        total += len(blocks)
+    assert right >= 0.95 * total
+
+
+ORDINARY = {
+    "main without article": ("<header>My Site</header><main>", "<h1>Title here</h1><p>First part of the text.</p><p>A second part follows it.</p>", "</main><footer>Contact us</footer>"),
+    "list in main": ("<nav><a href=/>Home</a></nav><main>", "<h1>Six things</h1><ul>" + "<li>One thing</li>" * 6 + "</ul><p>That was the list of all things.</p>", "</main>"),
+    "table cell": ("<table><tr><td><a href=/a>Home</a></td><td>", "<h1>Old page</h1><p>The text stands in a cell, as it did long ago.</p><p>More of it.</p>", "</td></tr></table>"),
+}
+
+
+@pytest.mark.parametrize("page", ORDINARY.values(), ids=ORDINARY)
+def test_ordinary_pages_come_out_complete(page):
+    blocks = [text for text, *_ in html_text._Page(page[1]).blocks]
+    assert html_text.main_texts(html_text.train(), ["".join(page)]) == ["\n".join(blocks)]
+
+
+def _steps(call):
+    """Function calls and lines that ``call`` runs, a measure of its work that does not depend on the machine."""
+    count = 0
+
+    def trace(frame, event, arg):
+        nonlocal count
+        count += 1
+        return trace
+
+    sys.settrace(trace)
+    try:
+        call()
+    finally:
+        sys.settrace(None)
+    return count
+
+
+def test_unclosed_tags_take_time_in_proportion():
+    few, many = (_steps(lambda n=n: html_text._Page("<div><p>x" * n)) for n in (500, 1000))
+    assert many < 2.2 * few
+
+
 def test_page_text_keeps_blocks_in_order():
     page = """<title>no</title><nav><a href=x>Menu</a></nav><article><h1>A &amp; B</h1><script>if (a < b) "</p>"</script>
     <p>First   <b>bold</b>\n text, long enough to be read.<p>Caf&eacute; &#8212; second.</article><footer>&copy; us</footer>"""

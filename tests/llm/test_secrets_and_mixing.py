@@ -6,6 +6,7 @@ import random
 import re
 from fractions import Fraction
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -46,6 +47,17 @@ def test_more_rules_add_spans(spark):
     assert {s.kind for s in row.secrets} >= {"private_key", "service"}
 
 
+def test_code_points_of_a_text_are_counted_once(monkeypatch):
+    # Made-up hashes in one long text.
+    text = "é " + ("0123456789abcdef" * 2 + " ü ") * 3_000
+    seen, count = [], np.count_nonzero
+    monkeypatch.setattr(secrets.np, "count_nonzero", lambda a: seen.append(len(a)) or count(a))
+    spans = secrets.Scanner(secrets.BASE_RULES).spans(pa.array(["x", text, text]))
+    assert [len(s) for s in spans] == [0, 3_000, 3_000] and spans[1] == spans[2]
+    assert [(s["kind"], s["start"], s["end"]) for s in spans[1]] == by_regex(text)
+    assert sum(seen) <= 2 * len(text.encode())
+
+
 def test_targets_reshare_what_a_full_source_leaves():
     found = mixing.targets([100, 10, 100], [1, 8, 1], Fraction(150), 2)
     assert found == [65, 20, 65]

@@ -103,14 +103,18 @@ class Scanner:
         if not len(data):
             return result
         places, fresh = self.reports(data, offsets)
+        # Code points are counted on from the last find, once per text.
+        counted_row, counted, before = -1, 0, 0
         # No match crosses a fresh start, so each stretch between two of them stands alone.
         for stretch in np.unique(np.searchsorted(fresh, places, "right")):
             begin, end = int(fresh[stretch - 1]), int(fresh[stretch])
             row = int(np.searchsorted(offsets, begin, "right")) - 1
             found = self._exact(data[begin:end].tolist())
             if found:
-                lead = data[int(offsets[row]) : begin]
-                before = int(np.count_nonzero((lead & 0xC0) != 0x80))
+                if row != counted_row:
+                    counted_row, counted, before = row, int(offsets[row]), 0
+                before += int(np.count_nonzero((data[counted:begin] & 0xC0) != 0x80))
+                counted = begin
                 # Only the last byte of a stretch can be part of a wider character.
                 result[row] += [{"kind": self.names[r], "start": before + s, "end": before + e} for s, e, r in found]
         return result
