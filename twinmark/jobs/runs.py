@@ -87,9 +87,13 @@ def backfill_daily_runs(
     tables_dir: str,
     first: dt.date = DEFAULT_BACKFILL_FIRST,
     last: dt.date = DEFAULT_BACKFILL_LAST,
+    state_dir: str | None = None,
 ) -> DataFrame:
-    """Daily append runs for each date of a range in order; every member row written."""
-    store = _open_store(spark, tables_dir, "backfill")
+    """Daily append runs for each date of a range in order; every member row written.
+
+    With ``state_dir`` a backfill that broke off goes on at its first unpublished date.
+    """
+    store = _open_store(spark, tables_dir, "backfill", state_dir=state_dir)
     run_ids = suggest.run_backfill(store, tables.read_products(spark, tables_dir), first, last)
     rows = store.run_members(run_ids[0])
     for r in run_ids[1:]:
