@@ -41,6 +41,7 @@ def main() -> None:
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
     parser.add_argument("--run-date", type=dt.date.fromisoformat, help="business date of the run")
     parser.add_argument("--state", help="folder that keeps state between runs")
+    parser.add_argument("--new-export", help="a later export of the products table, to compare with")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args()
     jobs = available_jobs()
@@ -50,10 +51,12 @@ def main() -> None:
         return
     if args.job not in jobs or not args.tables_dir:
         parser.error(f"give a job from --list and a tables folder (got {args.job!r})")
-    given = {name: value for name, value in (("run_date", args.run_date), ("state_dir", args.state)) if value}
+    options = {"run_date": args.run_date, "state_dir": args.state, "new_export": args.new_export}
+    given = {name: value for name, value in options.items() if value}
     parameters = inspect.signature(jobs[args.job]).parameters
-    if "state_dir" in parameters and parameters["state_dir"].default is inspect.Parameter.empty and not args.state:
-        parser.error(f"{args.job} needs --state")
+    for name, option in (("state_dir", "--state"), ("new_export", "--new-export")):
+        if name in parameters and parameters[name].default is inspect.Parameter.empty and name not in given:
+            parser.error(f"{args.job} needs {option}")
     unknown = set(given) - set(parameters)
     if unknown:
         parser.error(f"{args.job} takes no {', '.join(sorted(unknown))}")

@@ -34,9 +34,14 @@ def to_datetime(t: str | dt.datetime) -> dt.datetime:
     return t if isinstance(t, dt.datetime) else dt.datetime.fromisoformat(t)
 
 
+def business_now() -> dt.datetime:
+    """The wall clock of the business zone."""
+    return dt.datetime.now(ZoneInfo(BUSINESS_ZONE)).replace(tzinfo=None)
+
+
 def business_today() -> dt.date:
     """Today's date in the business zone."""
-    return dt.datetime.now(ZoneInfo(BUSINESS_ZONE)).date()
+    return business_now().date()
 
 
 def midnight(d: str | dt.date) -> Column:

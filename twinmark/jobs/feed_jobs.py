@@ -6,13 +6,17 @@ restarted stream goes on behind the records it has already applied.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinmark import session
-from twinmark.operators import feed
-from twinmark.sources import tables
+from twinmark.functions.business_time import business_now
+from twinmark.operators import export_changes, feed
+from twinmark.sources import schemas, tables
 from twinmark.streaming import feed_stream
+from twinmark.streaming.batch_log import BatchLog
 
 
 def business_date(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,3 +99,29 @@ def stream_suggestions(spark: SparkSession, tables_dir: str, state_dir: str | No
     sink = feed_stream.SuggestionUpkeep(spark, tables.read_products(spark, tables_dir), root)
     feed_stream.run_until_caught_up(_stream(spark, tables_dir), sink, f"{root}/checkpoint")
     return sink.suggestions().select("title", "product_id", "external_id").where(F.col("title").isNotNull())
+
+
+def stream_batch_log(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Rows read and written, duration and lag of every batch that kept the catalog current from the feed."""
+    root = state_dir or session.new_work_dir(spark, "stream-log")
+    upkeep = feed_stream.CatalogUpkeep(spark, tables.read_products(spark, tables_dir), f"{root}/tables")
+    log = BatchLog(spark, f"{root}/batches", upkeep.tables)
+    feed_stream.run_until_caught_up(_stream(spark, tables_dir), upkeep, f"{root}/checkpoint", log)
+    return log.batches()
+
+
+def catalog_export_changes(
+    spark: SparkSession, tables_dir: str, new_export: str, run_ts: dt.datetime | None = None, state_dir: str | None = None
+) -> DataFrame:
+    """What changed from the catalog in ``tables_dir`` to the export at ``new_export``, written as a product feed.
+
+    ``run_ts`` is the business time of the new export, by default now. The feed goes to
+    ``state_dir`` as a table of its own.
+    """
+    run_ts = run_ts or business_now()
+    new = tables.read_declared(spark, new_export, schemas.PRODUCTS)
+    changed = export_changes.changes(tables.read_products(spark, tables_dir), new, run_ts)
+    path = tables.table_path(state_dir or session.new_work_dir(spark, "export-changes"), tables.FEED)
+    export_changes.as_feed(changed, run_ts).write.parquet(path)
+    written = tables.read_declared(spark, path, schemas.FEED)
+    return written.select("id", "op", *feed.REPLACED, "deleted_at")
