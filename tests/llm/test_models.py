@@ -45,6 +45,15 @@ def test_language_on_held_out_documents(spark, medium_dir):
     assert right > 0.97
 
 
+def test_sample_of_a_language_is_its_smallest_hashes(spark):
+    rows = spark.range(30_000).selectExpr("id", "if(id % 100 = 0, 'rare', if(id % 100 = 1, null, 'common')) lang")
+    found = {(r._id, r._lang) for r in language_id.sampled_ids(rows.where("lang is not null"), "id", "lang", 400).collect()}
+    hashed = rows.where("lang is not null").selectExpr("xxhash64(id) h", "id", "lang").collect()
+    for lang, size in (("common", 400), ("rare", 300)):
+        expected = sorted((r.h, r.id) for r in hashed if r.lang == lang)[:400]
+        assert {i for i, name in found if name == lang} == {i for _, i in expected} and len(expected) == size
+
+
 def test_odd_texts_get_defined_scores(spark):
     docs = documents(spark, ODD_TEXTS)
     labels = spark.createDataFrame([(3, 1), (4, 0), (None, 1), (5, None)], "doc_id long, quality int")

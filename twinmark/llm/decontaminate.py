@@ -19,6 +19,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from twinmark.llm import columns
+
 # Words of a window, and of a shingle inside it.
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
@@ -140,7 +142,8 @@ def _occurrences(split: DataFrame, windows: DataFrame, length: int) -> DataFrame
 def without_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
     """The rows of ``docs`` whose text repeats no benchmark window."""
     # Ids can be null or repeated, so a row is known by its id and text together.
-    rows = docs.withColumn("_row", F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text")))
-    found = find_passages(rows, items, "_row", text_col, **settings)
-    dropped = found.where(F.col("n_hit") > 0).select("_row")
-    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
+    (row,) = columns.unused(docs, "_row")
+    rows = docs.withColumn(row, F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text")))
+    found = find_passages(rows, items, row, text_col, **settings)
+    dropped = found.where(F.col("n_hit") > 0).select(row)
+    return rows.join(dropped, row, "left_anti").select(*docs.columns)

@@ -21,6 +21,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from twinmark.llm import columns
+
 # Share of all rows from which on a text gets an equality bucket.
 HOT_SHARE = 0.001
 
@@ -63,10 +65,11 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 def without_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each text: the one with the smallest id. Of equal rows with that id one stays."""
     groups = duplicate_groups(docs, id_col, text_col)
-    dropped = groups.where(~F.col(id_col).eqNullSafe(F.col("keep_id"))).select(F.col(id_col).alias("_gone"), F.col("text_sha256").alias("_gone_text"))
+    digest, place, gone, gone_text = columns.unused(docs, "_digest", "_place", "_gone", "_gone_text")
+    dropped = groups.where(~F.col(id_col).eqNullSafe(F.col("keep_id"))).select(F.col(id_col).alias(gone), F.col("text_sha256").alias(gone_text))
     text = F.sha2(normalised(F.col(text_col)), 256)
-    kept = docs.withColumn("_digest", text).join(
-        dropped.distinct(), F.col(id_col).eqNullSafe(F.col("_gone")) & (F.col("_digest") == F.col("_gone_text")), "left_anti"
+    kept = docs.withColumn(digest, text).join(
+        dropped.distinct(), F.col(id_col).eqNullSafe(F.col(gone)) & (F.col(digest) == F.col(gone_text)), "left_anti"
     )
-    same = Window.partitionBy(id_col, "_digest").orderBy(id_col)
-    return kept.withColumn("_place", F.row_number().over(same)).where(F.col("_place") == 1).drop("_place", "_digest")
+    same = Window.partitionBy(id_col, digest).orderBy(id_col)
+    return kept.withColumn(place, F.row_number().over(same)).where(F.col(place) == 1).drop(place, digest)

@@ -58,6 +58,22 @@ def _grams(texts: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
     return found, starts
 
 
+def sampled_ids(rows: DataFrame, id_col: str, lang_col: str, per_language: int) -> DataFrame:
+    """``(_id, _lang)`` of the ``per_language`` ids of each language with the smallest hash.
+
+    Hashes are spread evenly, so those ids lie below a bound that follows from the
+    language's number of ids. Only what lies below twice that bound is ranked: a few
+    thousand rows, however common the language.
+    """
+    ids = rows.select(F.col(id_col).alias("_id"), F.col(lang_col).alias("_lang")).distinct()
+    sizes = ids.groupBy(F.col("_lang").alias("_of")).agg(F.count(F.lit(1)).alias("_n"))
+    hashed = F.xxhash64("_id")
+    low = (hashed / F.lit(2.0**64) + 0.5) * F.col("_n") < 2 * per_language + 100
+    by_hash = Window.partitionBy("_lang").orderBy(hashed, "_id")
+    few = ids.join(sizes, F.col("_lang") == F.col("_of")).where(low)
+    return few.withColumn("_place", F.row_number().over(by_hash)).where(F.col("_place") <= per_language).select("_id", "_lang")
+
+
 def train(
     docs: DataFrame,
     usable: Column | None = None,
@@ -71,15 +87,9 @@ def train(
     Of each language the ``per_language`` rows with the smallest id hash count.
     """
     rows = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull() & (F.lit(True) if usable is None else usable))
-    by_hash = Window.partitionBy(lang_col).orderBy(F.xxhash64(id_col), id_col)
-    chosen = (
-        rows.select(id_col, lang_col)
-        .distinct()
-        .withColumn("_place", F.row_number().over(by_hash))
-        .where(F.col("_place") <= per_language)
-        .select(F.col(id_col).alias("_id"), F.col(lang_col).alias("_lang"))
-    )
-    sample = rows.join(F.broadcast(chosen), (F.col(id_col) == F.col("_id")) & (F.col(lang_col) == F.col("_lang")))
+    rows = rows.select(F.col(id_col).alias("_own"), F.col(lang_col).alias("_said"), F.col(text_col).alias(text_col))
+    chosen = sampled_ids(rows, "_own", "_said", per_language)
+    sample = rows.join(F.broadcast(chosen), (F.col("_own") == F.col("_id")) & (F.col("_said") == F.col("_lang")))
 
     def counted(batches):
         totals: dict[str, np.ndarray] = {}

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinmark import session
+from twinmark.llm import columns
 
 # Words of the mix in proportion to all words, and most copies of a source.
 TOTAL_SHARE = Fraction(3, 2)
@@ -124,11 +125,12 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sourc
     """
     # Ids can be null or repeated, so a row is known by its id, source and text together.
     own = F.struct(F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.xxhash64(text_col).alias("text"))
-    rows = docs.withColumn("_row", own)
-    drawn = copies(with_sizes(rows, "_row", text_col, source_col), id_col="_row", source_col=source_col, **settings)
-    times = drawn.groupBy("_row").agg(F.sum("copies").alias("_total"), F.count(F.lit(1)).alias("_n")).where(F.col("_total") > 0)
+    row, total, n, place, times, copy = columns.unused(docs, "_row", "_total", "_n", "_place", "_copies", "_copy")
+    rows = docs.withColumn(row, own)
+    drawn = copies(with_sizes(rows, row, text_col, source_col), id_col=row, source_col=source_col, **settings)
+    taken = drawn.groupBy(row).agg(F.sum("copies").alias(total), F.count(F.lit(1)).alias(n)).where(F.col(total) > 0)
     # Equal rows share their copies evenly.
-    place = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
-    shared = rows.join(times, "_row").withColumn("_place", place.cast("long"))
-    shared = shared.withColumn("_copies", F.expr("_place * _total div _n - (_place - 1) * _total div _n")).where(F.col("_copies") > 0)
-    return shared.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(*docs.columns)
+    shared = rows.join(taken, row).withColumn(place, F.row_number().over(Window.partitionBy(row).orderBy(row)).cast("long"))
+    share = F.expr(f"`{place}` * `{total}` div `{n}` - (`{place}` - 1) * `{total}` div `{n}`")
+    shared = shared.withColumn(times, share).where(F.col(times) > 0)
+    return shared.withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(times).cast("int")))).select(*docs.columns)

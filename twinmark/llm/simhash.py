@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
 from twinmark import session
-from twinmark.llm import text_batches
+from twinmark.llm import columns, text_batches
 from twinmark.operators import components, skew
 
 SHINGLE_WORDS = 3
@@ -224,7 +224,8 @@ def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
     """``docs`` with one row of each group: one with its smallest id, or any if no row has an id."""
     # Ids can be null or repeated, so a row is known by its id and text together. Null ids come last.
     own = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.sha2(F.col(text_col), 256).alias("text"))
-    rows = docs.withColumn("_row", own)
-    groups = near_duplicates(rows, id_col="_row", text_col=text_col, **settings)
-    dropped = groups.where(F.col("_row") != F.col("component_id")).select("_row")
-    return rows.join(dropped, "_row", "left_anti").dropDuplicates(["_row"]).select(*docs.columns)
+    (row,) = columns.unused(docs, "_row")
+    rows = docs.withColumn(row, own)
+    groups = near_duplicates(rows, id_col=row, text_col=text_col, **settings)
+    dropped = groups.where(F.col(row) != F.col("component_id")).select(row)
+    return rows.join(dropped, row, "left_anti").dropDuplicates([row]).select(*docs.columns)
