@@ -4,6 +4,11 @@ Good documents pass, one copy of each text and of each group of near-duplicates
 stays, documents that repeat benchmark passages go, and the sources are mixed
 to their target weights. Every stage reads what the one before it wrote, so a
 lost executor costs at most the current stage.
+
+A null text counts as empty. Rows with null or repeated ids are told apart by
+their text; of rows equal in id and text one stays, and the mix can take it up to
+twice. Further columns pass through, whatever they are called. Empty tables give an
+empty mix.
 """
 
 from __future__ import annotations
@@ -12,14 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinmark import session
-from twinmark.llm import decontaminate, exact_dedup, mixing, quality, simhash
+from twinmark.llm import columns, decontaminate, exact_dedup, mixing, quality, simhash
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality model, fitted on the labelled ones, does not reject."""
     model = quality.train(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    scored = quality.with_score(docs, model, score_col="_quality")
-    return scored.where(F.col("_quality") >= quality.KEEP_SCORE).drop("_quality")
+    (score,) = columns.unused(docs, "_quality")
+    return quality.with_score(docs, model, score_col=score).where(F.col(score) >= quality.KEEP_SCORE).drop(score)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
