@@ -58,9 +58,31 @@ def test_code_points_of_a_text_are_counted_once(monkeypatch):
     assert sum(seen) <= 2 * len(text.encode())
 
 
-def test_targets_reshare_what_a_full_source_leaves():
-    found = mixing.targets([100, 10, 100], [1, 8, 1], Fraction(150), 2)
-    assert found == [65, 20, 65]
+def shared_by_hand(sizes, weights, total, most):
+    """Exact targets: share by weight, fix the sources that are above their limit, share the rest."""
+    found, rest = {}, set(range(len(sizes)))
+    while rest:
+        share = (total - sum(found.values())) / sum(weights[i] for i in rest)
+        full = {i for i in rest if weights[i] * share > most * sizes[i]}
+        found |= {i: Fraction(most * sizes[i]) if i in full else weights[i] * share for i in full or rest}
+        rest = rest - full if full else set()
+    return [found[i] for i in range(len(sizes))]
+
+
+@pytest.mark.parametrize("sizes, weights", [([100, 10, 100], [1, 8, 1]), ([5, 0, 900, 40, 3, 3, 70], [3, 1, 2]), ([0, 0], [1]), ([7], [2])])
+def test_targets_reshare_what_a_full_source_leaves(spark, sizes, weights):
+    names = [*(f"s{i}" for i in range(len(sizes) - 1)), None]
+    totals = spark.createDataFrame(list(zip(names, sizes)), "_of string, _source_size long")
+    found = {r._of: r._target for r in mixing.targets(totals, weights, Fraction(3, 2), 2).collect()}
+    cycle = [weights[i % len(weights)] for i in range(len(sizes))]
+    exact = shared_by_hand(sizes, cycle, Fraction(3, 2) * sum(sizes), 2)
+    assert [found[name] for name in names] == pytest.approx([float(x) for x in exact])
+
+
+def test_many_sources_are_mixed_without_a_broadcast_of_them(spark):
+    sized = spark.range(6_000).selectExpr("id doc_id", "concat('site', id div 3) source", "id % 50 + 1 size")
+    drawn = mixing.copies(sized)
+    assert drawn.count() == 6_000 and drawn.agg({"copies": "max"}).first()[0] <= 2
 
 
 @pytest.mark.parametrize("seed", [1, 2])

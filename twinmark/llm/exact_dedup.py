@@ -4,10 +4,9 @@ Rows are range-partitioned by their normalised text at sampled splitters and
 sorted, which places equal texts next to each other; the window over equal
 neighbours compares whole texts and keeps the smallest id.
 
-A text that holds a large share of all rows would fill a range of its own. As
-in a sample sort with equality buckets, such texts (at most ``1 / HOT_SHARE``
-of them, a bound that does not grow with the data) leave the sort and are
-reduced by map-side aggregation of whole texts instead.
+A text that holds more than :data:`HOT_SHARE` of all rows would fill a range of its
+own. Its copies are dealt into as many parts as that takes, by a hash of their ids,
+and sorted part by part; the small results of these parts are then put together.
 
 Texts are equal when identical after every run of white space (space, tab,
 line feed, vertical tab, form feed, carriage return) becomes one space. A null
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 
 from twinmark.llm import columns
 
-# Share of all rows from which on a text gets an equality bucket.
+# Share of all rows from which on the copies of a text are sorted in parts.
 HOT_SHARE = 0.001
 
 
@@ -37,28 +36,35 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     rows = docs.select(F.col(id_col).alias("_id"), normalised(F.col(text_col)).alias("_text")).withColumn("_hash", F.xxhash64("_text"))
     sizes = rows.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n"))
     limit = docs.select(F.greatest(F.lit(2), F.count(F.lit(1)) * HOT_SHARE)).scalar()
-    hot = F.broadcast(sizes.where(F.col("_n") > limit).select("_hash"))
+    hot = sizes.where(F.col("_n") > limit).select("_hash", F.ceil(F.col("_n") / limit).alias("_parts"))
 
     # Splitters are the first characters and the hash, so that a sample of them stays small.
-    ranged = rows.join(hot, "_hash", "left_anti").withColumn("_head", F.substring("_text", 1, 32)).repartitionByRange("_head", "_hash")
-    same = Window.partitionBy("_head", "_hash", "_text").orderBy(F.asc_nulls_last("_id"))
+    part = F.when(F.col("_parts").isNull(), 0).otherwise(F.pmod(F.xxhash64("_id"), F.col("_parts")))
+    keys = ["_head", "_hash", "_parts", "_part"]
+    dealt = rows.join(F.broadcast(hot), "_hash", "left").withColumns({"_head": F.substring("_text", 1, 32), "_part": part})
+    same = Window.partitionBy(*keys, "_text").orderBy(F.asc_nulls_last("_id"))
     whole = same.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    spread = ranged.select(
+    runs = dealt.repartitionByRange(*keys).select(
         "_id",
+        "_parts",
         F.first("_id").over(same).alias("_keep"),
         F.count(F.lit(1)).over(whole).alias("_n"),
         F.sha2("_text", 256).alias("_digest"),
     )
-    crowded = rows.join(hot, "_hash", "left_semi")
-    buckets = crowded.groupBy("_text").agg(F.min("_id").alias("_keep"), F.count(F.lit(1)).alias("_n"))
-    bucketed = crowded.select("_id", F.sha2("_text", 256).alias("_digest")).join(
-        F.broadcast(buckets.select(F.sha2("_text", 256).alias("_digest"), "_keep", "_n")), "_digest"
+    # The runs of a frequent text, one per part, are put together; there are few such texts.
+    joined = runs.where(F.col("_parts").isNotNull()).groupBy(F.col("_digest").alias("_of")).agg(
+        F.struct(F.min("_keep").alias("keep"), F.count(F.lit(1)).alias("n")).alias("_all")
     )
-    return spread.unionByName(bucketed.select("_id", "_keep", "_n", "_digest")).select(
-        F.col("_id").alias(id_col),
-        F.col("_keep").alias("keep_id"),
-        F.col("_n").alias("group_size"),
-        F.col("_digest").alias("text_sha256"),
+    own = F.struct(F.col("_keep").alias("keep"), F.col("_n").alias("n"))
+    return (
+        runs.join(F.broadcast(joined), F.col("_digest") == F.col("_of"), "left")
+        .withColumn("_group", F.coalesce("_all", own))
+        .select(
+            F.col("_id").alias(id_col),
+            F.col("_group.keep").alias("keep_id"),
+            F.col("_group.n").alias("group_size"),
+            F.col("_digest").alias("text_sha256"),
+        )
     )
 
 

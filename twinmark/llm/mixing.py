@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from twinmark import session
 from twinmark.llm import columns
+from twinmark.operators import ids
 
 # Words of the mix in proportion to all words, and most copies of a source.
 TOTAL_SHARE = Fraction(3, 2)
@@ -37,20 +38,31 @@ _STEP_BITS = 24
 _ROW_BITS = 33
 
 
-def targets(sizes: Sequence[int], weights: Sequence[int], total: Fraction, max_repeats: int) -> list[Fraction]:
-    """Split ``total`` by weight; a source stops at ``max_repeats`` times its size and the rest is shared anew."""
-    found = [Fraction(0)] * len(sizes)
-    open_, left = set(range(len(sizes))), Fraction(total)
-    while open_:
-        share = left / sum(weights[i] for i in open_)
-        full = {i for i in open_ if weights[i] * share > max_repeats * sizes[i]}
-        for i in full or open_:
-            found[i] = Fraction(max_repeats * sizes[i]) if full else weights[i] * share
-        if not full:
+def targets(totals: DataFrame, weights: Sequence[int], total_share: Fraction, max_repeats: int) -> DataFrame:
+    """``totals``, one row ``(_of, _source_size)`` per source, plus ``_target``.
+
+    Sources take ``weights`` in code-point order, null last. The words of the mix are
+    shared by weight; a source stops at ``max_repeats`` times its size and the rest is
+    shared anew, until no source is above.
+    """
+    # The prefix puts the null source behind all others.
+    name = F.coalesce(F.concat(F.lit("a"), F.col("_of")), F.lit("b"))
+    numbered = ids.assign_consecutive_ids(totals.withColumn("_name", name), "_name", F.lit(-1), id_col="_place")
+    weight = F.element_at(F.array(*[F.lit(w) for w in weights]), (F.col("_place") % len(weights) + 1).cast("int"))
+    sources = numbered.select(*totals.columns, weight.alias("_weight"), (max_repeats * F.col("_source_size")).alias("_most")).checkpoint()
+
+    # Words per unit of weight. It only rises, and each round fills at least one more source or is the last.
+    level, full = 0.0, -1
+    while True:
+        above = F.col("_weight") * F.lit(level) > F.col("_most")
+        words, filled, n_full, open_weight = sources.agg(
+            F.sum("_source_size"), F.sum(F.when(above, F.col("_most"))), F.count_if(above), F.sum(F.when(~above, F.col("_weight")))
+        ).first()
+        if n_full == full or not open_weight:
             break
-        left -= sum(found[i] for i in full)
-        open_ -= full
-    return found
+        full, level = n_full, float((total_share * words - (filled or 0)) / open_weight)
+    target = F.least(F.col("_most").cast("double"), F.col("_weight") * F.lit(level))
+    return sources.select(*totals.columns, target.alias("_target"))
 
 
 def with_sizes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
@@ -70,22 +82,13 @@ def copies(
 ) -> DataFrame:
     """``(id, source, size, source_size, target, copies)``, one row per row of ``sized``.
 
-    ``sized`` has an id, a source and a ``size``. Sources take ``weights`` in
-    code-point order. Only one total per source reaches the driver, where the
-    weights are.
+    ``sized`` has an id, a source and a ``size``.
     """
-    spark = sized.sparkSession
-    session.checkpoint_root(spark)
+    session.checkpoint_root(sized.sparkSession)
     rows = sized.select(F.col(id_col).alias("_id"), F.col(source_col).alias("_source"), F.col("size").alias("_size")).checkpoint()
-    totals = sorted(
-        ((r[0], r[1]) for r in rows.groupBy("_source").agg(F.sum("_size")).collect()), key=lambda r: (r[0] is None, r[0] or "")
-    )
-    sizes = [n for _, n in totals]
-    goals = targets(sizes, [weights[i % len(weights)] for i in range(len(sizes))], total_share * sum(sizes), max_repeats)
-    plan = spark.createDataFrame(
-        [(s, n, float(goal), round(goal / n * 2**_STEP_BITS) if n else 0) for (s, n), goal in zip(totals, goals)],
-        "_of string, _source_size long, _target double, _step long",
-    )
+    totals = rows.groupBy(F.col("_source").alias("_of")).agg(F.sum("_size").alias("_source_size"))
+    step = F.when(F.col("_source_size") > 0, F.round(F.col("_target") / F.col("_source_size") * 2**_STEP_BITS)).otherwise(0)
+    plan = targets(totals, weights, total_share, max_repeats).withColumn("_step", step.cast("long"))
 
     order = ["_source", "_size", "_id"]
     placed = rows.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
@@ -98,6 +101,7 @@ def copies(
         numbered.groupBy(F.col("_part").alias("_p"), F.col("_source").alias("_s"))
         .agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
         .select("_p", "_s", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
+        .join(plan, F.col("_s").eqNullSafe(F.col("_of")))
     )
     offset = random.Random(seed).randrange(2**_STEP_BITS)
     place = F.col("_row") + F.col("_shift")
@@ -105,8 +109,7 @@ def copies(
         place * F.col("_step") + offset, _STEP_BITS
     )
     return (
-        numbered.join(F.broadcast(begins), (F.col("_part") == F.col("_p")) & F.col("_source").eqNullSafe(F.col("_s")))
-        .join(F.broadcast(plan), F.col("_source").eqNullSafe(F.col("_of")))
+        numbered.join(begins, (F.col("_part") == F.col("_p")) & F.col("_source").eqNullSafe(F.col("_s")))
         .select(
             F.col("_id").alias(id_col),
             F.col("_source").alias(source_col),
