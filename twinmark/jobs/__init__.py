@@ -28,6 +28,9 @@ DEFAULT_AS_OF = dt.datetime(2024, 7, 1, 0, 5, 0)
 # First and last date of the default backfill range.
 DEFAULT_BACKFILL_FIRST = dt.date(2024, 12, 29)
 DEFAULT_BACKFILL_LAST = dt.date(2025, 1, 1)
+# First and last date of the duplicate backlog: the catalog snapshot's listing span.
+DEFAULT_BACKLOG_FIRST = dt.date(2023, 1, 1)
+DEFAULT_BACKLOG_LAST = dt.date(2024, 12, 31)
 # Number of keys in the hottest-keys report.
 DEFAULT_TOP_K = 20
 
@@ -45,6 +48,8 @@ def sql_parameters() -> dict[str, str]:
         "top_k": str(DEFAULT_TOP_K),
         "backfill_first": DEFAULT_BACKFILL_FIRST.isoformat(),
         "backfill_last": DEFAULT_BACKFILL_LAST.isoformat(),
+        "backlog_first": DEFAULT_BACKLOG_FIRST.isoformat(),
+        "backlog_last": DEFAULT_BACKLOG_LAST.isoformat(),
     }
 
 

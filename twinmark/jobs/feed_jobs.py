@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from twinmark import session
 from twinmark.functions.business_time import business_now
-from twinmark.operators import export_changes, feed
+from twinmark.operators import export_changes, feed, history
 from twinmark.sources import schemas, tables
 from twinmark.streaming import feed_stream
 from twinmark.streaming.batch_log import BatchLog
@@ -49,6 +49,11 @@ def feed_key_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.key_changes(tables.read_products(spark, tables_dir), tables.read_feed(spark, tables_dir))
 
 
+def catalog_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each product as the feed changed it, to look up past states and repeat past runs."""
+    return history.catalog_history(tables.read_products(spark, tables_dir), tables.read_feed(spark, tables_dir))
+
+
 def feed_ingest(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Apply the whole feed to the catalog as one batch of the catalog upkeep, and read the catalog back."""
     root = state_dir or session.new_work_dir(spark, "feed-ingest")

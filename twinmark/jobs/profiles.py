@@ -6,8 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twinmark.jobs import DEFAULT_RUN_DATE, DEFAULT_TOP_K
-from twinmark.operators import clusters, near_codes, profile
+from twinmark.jobs import DEFAULT_BACKLOG_FIRST, DEFAULT_BACKLOG_LAST, DEFAULT_RUN_DATE, DEFAULT_TOP_K
+from twinmark.operators import backlog, clusters, near_codes, profile
 from twinmark.sources import tables
 
 
@@ -68,3 +68,15 @@ def product_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clusters.product_clusters(
         tables.read_products(spark, tables_dir), tables.read_members(spark, tables_dir)
     )
+
+
+def duplicate_backlog(
+    spark: SparkSession,
+    tables_dir: str,
+    first: dt.date = DEFAULT_BACKLOG_FIRST,
+    last: dt.date = DEFAULT_BACKLOG_LAST,
+) -> DataFrame:
+    """Per day, the duplicates the live catalog held and how many of their groups had been suggested."""
+    return backlog.duplicate_backlog(
+        tables.read_products(spark, tables_dir), tables.read_headers(spark, tables_dir), first, last
+    )

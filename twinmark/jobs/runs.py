@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from twinmark import session
 from twinmark.functions.business_time import default_run_ts
 from twinmark.jobs import DEFAULT_BACKFILL_FIRST, DEFAULT_BACKFILL_LAST, DEFAULT_RUN_DATE
-from twinmark.operators import merge, skew, state
+from twinmark.operators import cleaning, merge, skew, state
 from twinmark.plans import reconcile, suggest
 from twinmark.sources import schemas, tables
 from twinmark.sources.state_store import SuggestionStore, run_date_of
@@ -193,3 +193,19 @@ def merge_suggested_products(
     path = tables.table_path(state_dir or session.new_work_dir(spark, "merged"), tables.PRODUCTS)
     merged.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def clean_catalog(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The catalog with one spelling per category, gender and code marker, written as a new products table.
+
+    The table goes to ``state_dir`` or a new folder, which any job on the catalog
+    alone takes as its tables folder; an existing table is never overwritten.
+    """
+    products = tables.read_products(spark, tables_dir)
+    spellings = session.new_work_dir(spark, "spellings")
+    for column in ("category", "gender"):
+        cleaning.spellings(products, column).write.parquet(f"{spellings}/{column}")
+    categories, genders = (spark.read.parquet(f"{spellings}/{column}") for column in ("category", "gender"))
+    path = tables.table_path(state_dir or session.new_work_dir(spark, "clean-catalog"), tables.PRODUCTS)
+    cleaning.clean_catalog(products, categories, genders).write.parquet(path)
+    return tables.read_declared(spark, path, schemas.PRODUCTS)
