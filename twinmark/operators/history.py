@@ -20,6 +20,7 @@ from twinmark.operators import feed, skew
 from twinmark.sources import schemas
 
 VALUES = schemas.PRODUCT_COLUMNS[1:]
+COLUMNS = ["id", "version", *VALUES, "from_seq", "from_at", "to_seq"]
 # Operation given to rows that hold a whole product: catalog rows and snapshots.
 WHOLE = "whole"
 # Block of catalog rows and of products that need no further blocks.
@@ -90,23 +91,20 @@ def catalog_history(
     ``from_seq`` of the next version, NULL for the latest. A record that changes
     no value begins no version.
     """
-    per_id = records.groupBy("id").agg(F.count(F.lit(1)).alias("_n"))
-    hot = F.broadcast(skew.hot_key_salts(per_id, "id", "_n", rows_per_task=rows_per_task))
-    is_hot = F.col(skew.SALTS).isNotNull()
-    block = F.when(is_hot, F.floor(F.col("seq") / F.lit(rows_per_task))).otherwise(FIRST_BLOCK)
     base = products.select("id", *VALUES).withColumns(
         {"seq": F.lit(None).cast("long"), "arrived_at": F.lit(None).cast("timestamp"), "op": F.lit(WHOLE), "block": F.lit(FIRST_BLOCK).cast("long")}
     )
-    changes = (
-        feed.valid_records(records)
-        .join(hot, "id", "left")
-        .withColumn("block", block.cast("long"))
-        .select(*base.columns)
-    )
-    rows = base.unionByName(changes)
-    snapshots = _snapshots(rows.join(hot, "id", "left_semi"))
-    begun = _begun_versions(rows.unionByName(snapshots))
-    return _numbered(begun, hot)
+    changes = feed.valid_records(records).withColumn("block", F.lit(FIRST_BLOCK).cast("long")).select(*base.columns)
+    per_id = records.groupBy("id").agg(F.count(F.lit(1)).alias("_n"))
+    hot = skew.hot_key_salts(per_id, "id", "_n", rows_per_task=rows_per_task).select("id", F.lit(True).alias("_hot")).checkpoint()
+    if hot.isEmpty():
+        return _numbered(_begun_versions(base.unionByName(changes))).select(*COLUMNS)
+    busy = F.broadcast(hot)
+    block = F.when(F.col("_hot"), F.floor(F.col("seq") / F.lit(rows_per_task))).otherwise(F.col("block"))
+    rows = base.unionByName(changes.join(busy, "id", "left").withColumn("block", block).drop("_hot"))
+    snapshots = _snapshots(rows.join(busy, "id", "left_semi"))
+    begun = _begun_versions(rows.unionByName(snapshots)).checkpoint()
+    return _joined_up(_numbered(begun), begun.join(busy, "id", "left_semi"))
 
 
 def _begun_versions(rows: DataFrame) -> DataFrame:
@@ -120,14 +118,25 @@ def _begun_versions(rows: DataFrame) -> DataFrame:
     )
 
 
-def _numbered(begun: DataFrame, hot: DataFrame) -> DataFrame:
-    """Versions numbered within each block, then moved on by the versions of earlier blocks."""
+def _numbered(begun: DataFrame) -> DataFrame:
+    """Versions numbered within each id and block, each up to the next one there."""
     order = _in_order("id", "block")
-    numbered = begun.withColumns({"place": F.row_number().over(order), "next_seq": F.lead("seq").over(order)})
+    return begun.withColumns({"version": F.row_number().over(order), "to_seq": F.lead("seq").over(order)}).select(
+        "id",
+        F.col("version").cast("long"),
+        "product.*",
+        F.col("seq").alias("from_seq"),
+        F.col("arrived_at").alias("from_at"),
+        "to_seq",
+        "block",
+    )
+
+
+def _joined_up(numbered: DataFrame, cut: DataFrame) -> DataFrame:
+    """``numbered`` with the blocks of each id following on from each other; ``cut`` are versions of ids with blocks."""
     blocks = Window.partitionBy("id").orderBy("block")
     per_block = (
-        begun.join(hot, "id", "left_semi")
-        .groupBy("id", "block")
+        cut.groupBy("id", "block")
         .agg(F.count(F.lit(1)).alias("n"), F.min("seq").alias("first_seq"))
         .select(
             "id",
@@ -136,14 +145,9 @@ def _numbered(begun: DataFrame, hot: DataFrame) -> DataFrame:
             F.lead("first_seq").over(blocks).alias("later_seq"),
         )
     )
-    return numbered.join(per_block, ["id", "block"], "left").select(
-        "id",
-        (F.col("place") + F.coalesce("earlier", F.lit(0))).cast("long").alias("version"),
-        "product.*",
-        F.col("seq").alias("from_seq"),
-        F.col("arrived_at").alias("from_at"),
-        F.coalesce("next_seq", "later_seq").alias("to_seq"),
-    )
+    return numbered.join(per_block, ["id", "block"], "left").withColumns(
+        {"version": F.col("version") + F.coalesce("earlier", F.lit(0)), "to_seq": F.coalesce("to_seq", "later_seq")}
+    ).select(*COLUMNS)
 
 
 def catalog_at(history: DataFrame, seq: int | Column) -> DataFrame:
