@@ -99,6 +99,15 @@ def test_mix_comes_near_its_targets(spark, seed):
     assert mixing.mixed(docs, seed=seed).count() == sum(r.copies for r in rows)
 
 
+def test_small_sources_with_one_long_text_come_near_their_targets(spark):
+    pick = random.Random(3)
+    sizes = [(i, f"s{i % 12}", 3_000 if i < 12 else int(pick.paretovariate(1.2) * 60) % 1_500) for i in range(600)]
+    rows = mixing.copies(spark.createDataFrame(sizes, "doc_id long, source string, size long")).collect()
+    for source in {r.source for r in rows}:
+        own = [r for r in rows if r.source == source]
+        assert abs(sum(r.size * r.copies for r in own) - own[0].target) <= 0.05 * own[0].target
+
+
 def test_rows_with_null_and_repeated_ids_are_drawn_one_by_one(spark):
     texts = [sentence(i, 5 + i % 40) for i in range(300)] + ["the same text"] * 30
     docs = documents(spark, texts).selectExpr("if(doc_id % 4 = 0, 7, null) doc_id", "text", "if(doc_id % 3 = 0, 'a', 'b') source")

@@ -5,7 +5,8 @@ equally often, ``target / source words`` times; the expected copies are summed
 along the source's documents, one random offset is added, and a document comes
 out once per integer boundary that its part of the sum crosses. Documents are
 ordered by size, so long and short ones are drawn in proportion and the words
-taken come close to the target.
+taken come close to the target. In a source of few documents one long text still
+weighs much: of several random offsets each source takes the one that comes nearest.
 
 The positions come from one range-partitioned sort of ids and sizes (no text),
 so a source that holds most of the rows is spread over many tasks.
@@ -20,7 +21,7 @@ import random
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinmark import session
@@ -32,6 +33,8 @@ TOTAL_SHARE = Fraction(3, 2)
 MAX_REPEATS = 2
 # Weights given to the sources in order, from the start again after the last.
 WEIGHTS = (3, 1, 2)
+# Random offsets that every source chooses from.
+OFFSETS = 32
 
 # Expected copies are summed in units of 2**-_STEP_BITS, as integers, so re-runs agree.
 _STEP_BITS = 24
@@ -103,20 +106,30 @@ def copies(
         .select("_p", "_s", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
         .join(plan, F.col("_s").eqNullSafe(F.col("_of")))
     )
-    offset = random.Random(seed).randrange(2**_STEP_BITS)
+    joined = numbered.join(begins, (F.col("_part") == F.col("_p")) & F.col("_source").eqNullSafe(F.col("_s")))
     place = F.col("_row") + F.col("_shift")
-    crossed = F.shiftright((place + 1) * F.col("_step") + offset, _STEP_BITS) - F.shiftright(
-        place * F.col("_step") + offset, _STEP_BITS
+
+    def crossed(offset: Column) -> Column:
+        return F.shiftright((place + 1) * F.col("_step") + offset, _STEP_BITS) - F.shiftright(
+            place * F.col("_step") + offset, _STEP_BITS
+        )
+
+    draw = random.Random(seed)
+    offsets = [draw.randrange(2**_STEP_BITS) for _ in range(OFFSETS)]
+    words = joined.groupBy(F.col("_source").alias("_from")).agg(
+        F.first("_target").alias("_goal"), *[F.sum(F.col("_size") * crossed(F.lit(o))).alias(f"_w{i}") for i, o in enumerate(offsets)]
     )
+    misses = [F.struct(F.abs(F.col(f"_w{i}") - F.col("_goal")), F.lit(o).alias("offset")) for i, o in enumerate(offsets)]
+    nearest = words.select("_from", F.array_min(F.array(*misses))["offset"].alias("_offset"))
     return (
-        numbered.join(begins, (F.col("_part") == F.col("_p")) & F.col("_source").eqNullSafe(F.col("_s")))
+        joined.join(nearest, F.col("_source").eqNullSafe(F.col("_from")))
         .select(
             F.col("_id").alias(id_col),
             F.col("_source").alias(source_col),
             F.col("_size").alias("size"),
             F.col("_source_size").alias("source_size"),
             F.col("_target").alias("target"),
-            crossed.alias("copies"),
+            crossed(F.col("_offset")).alias("copies"),
         )
     )
 
