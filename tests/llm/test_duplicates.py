@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -45,6 +46,14 @@ def brute_fingerprint(text):
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
+@pytest.mark.parametrize("shingles", [1, 7, 1_000_000])
+def test_texts_that_vote_in_pieces_keep_their_fingerprints(monkeypatch, shingles):
+    monkeypatch.setattr(simhash, "_SHINGLES", shingles)
+    texts = ODD_TEXTS + [sentence(i, 1 + 9 * i) for i in range(12)] + [None, ""]
+    expected = [brute_fingerprint(text) for text in texts]
+    assert simhash.fingerprints(pa.array(texts, pa.string())).tolist() == expected
+
+
 def test_near_duplicate_groups_match_all_pairs(spark):
     base = [sentence(i, 120).split() for i in range(6)]
     texts = list(ODD_TEXTS)

@@ -38,8 +38,8 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 HASH_SEED = 42
 
-# Text bytes fingerprinted at once: every shingle becomes 64 votes.
-_SLICE_BYTES = 1_000_000
+# Text bytes fingerprinted at once, and shingles that vote at once; a longer text votes in pieces.
+_SLICE_BYTES, _SHINGLES = 1_000_000, 500_000
 # Children of an index node.
 _FANOUT = 16
 # Fingerprints searched for at once, and read before a search starts.
@@ -54,9 +54,8 @@ def fingerprints(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> np.ndar
     data, offsets = text_batches.utf8(texts)
     starts, ends, first = text_batches.words(data, offsets)
     n_words = np.diff(first)
-    result = np.zeros(len(n_words), np.uint64)
     if not len(starts):
-        return result
+        return np.zeros(len(n_words), np.uint64)
     # All words in lower case, one space between neighbours.
     sizes = ends - starts + 1
     begin = np.cumsum(sizes) - sizes
@@ -72,12 +71,15 @@ def fingerprints(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> np.ndar
     word = first[row] + np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
     last = np.minimum(word + shingle_words, first[row + 1]) - 1
     digest = xxhash.xxh64_intdigest
-    hashes = np.array([digest(plain[a:b], HASH_SEED) for a, b in zip(begin[word].tolist(), end[last].tolist())], np.uint64)
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
-    full = count > 0
-    votes = np.add.reduceat(bits, (np.cumsum(count) - count)[full], axis=0, dtype=np.int64)
-    result[full] = np.packbits(votes * 2 > count[full, None], axis=1).view(np.uint64).ravel()
-    return result
+    votes = np.zeros((len(count), 64), np.int64)
+    for at in range(0, len(row), _SHINGLES):
+        piece = slice(at, at + _SHINGLES)
+        ranges = zip(begin[word[piece]].tolist(), end[last[piece]].tolist())
+        hashes = np.array([digest(plain[a:b], HASH_SEED) for a, b in ranges], np.uint64)
+        bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
+        owners, heads = np.unique(row[piece], return_index=True)
+        votes[owners] += np.add.reduceat(bits, heads, axis=0, dtype=np.int64)
+    return np.packbits(votes * 2 > count[:, None], axis=1).view(np.uint64).ravel()
 
 
 def gray_rank(codes: np.ndarray) -> np.ndarray:
