@@ -132,3 +132,15 @@ def test_near_codes_against_every_pair(spark):
     got = found.collect()
     assert len(got) == len(expected) and {tuple(r)[:5] for r in got} == expected
     assert all((r.products_a, r.products_b) == (counts[r.gender, r.code_a], counts[r.gender, r.code_b]) for r in got)
+
+
+def test_near_codes_shuffle_their_forms_once(spark):
+    table = [(i, None, f"ProductID: C{i:03d}", "hat", "Men", None, None) for i in range(200)]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = near_codes.near_code_twins(spark.createDataFrame(table, schemas.PRODUCTS))
+        assert len(found.collect()) == 200 * (9 + 9 + 1) // 2
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "ReusedExchange" in plan

@@ -1,11 +1,12 @@
 """Products whose codes differ by one typing slip.
 
 Codes are compared without the spaces around them. Two codes that differ in one
-replaced character are equal once that character is cut out at the same place;
-if one has a character more, cutting it out gives the other. So every code is
-listed under hashes of itself and of its forms with one character cut out, and
-an equality join on these hashes finds all close pairs without comparing every
-code with every other. The distance of each pair found is then computed.
+replaced character are equal once that character is cut out of both; if one has a
+character more, cutting it out gives the other. So every code is listed once under
+hashes of itself and of its different forms with one character cut out, and an
+equality join of this list with itself finds all close pairs without comparing every
+code with every other. Both sides of the join read the same shuffled list. The
+distance of each pair found is then computed.
 """
 
 from __future__ import annotations
@@ -30,14 +31,13 @@ def code_counts(products: DataFrame) -> DataFrame:
     )
 
 
-def _cut_forms(text: Column, with_place: bool) -> Column:
-    """Hashes of ``text`` with one character cut out, each with its place or without."""
+def _forms(text: Column) -> Column:
+    """``text`` itself and its different forms with one character cut out."""
 
-    def form(place: Column) -> Column:
-        rest = F.concat(text.substr(F.lit(1), place - 1), text.substr(place + 1, F.length(text)))
-        return F.xxhash64(place if with_place else F.lit(0), rest)
+    def cut(place: Column) -> Column:
+        return F.concat(text.substr(F.lit(1), place - 1), text.substr(place + 1, F.length(text)))
 
-    return F.transform(F.sequence(F.lit(1), F.length(text)), form)
+    return F.array_distinct(F.concat(F.array(text), F.transform(F.sequence(F.lit(1), F.length(text)), cut)))
 
 
 def near_code_twins(products: DataFrame) -> DataFrame:
@@ -46,26 +46,20 @@ def near_code_twins(products: DataFrame) -> DataFrame:
     ``distance`` is 0 for codes that differ only in spaces around them, and 1
     for one character inserted, deleted or replaced.
     """
-    codes = code_counts(products).withColumn("bare", F.trim("code"))
-    bare = F.col("bare")
-    own = F.array(F.xxhash64(F.lit(0), bare))
-    listed = codes.withColumn("form", F.explode(F.concat(own, _cut_forms(bare, True))))
-    asking = codes.withColumn(
-        "form", F.explode(F.array_distinct(F.concat(own, _cut_forms(bare, True), _cut_forms(bare, False))))
+    form = F.explode(_forms(F.trim("code"))).alias("text")
+    listed = code_counts(products).select("*", form).select(
+        F.xxhash64("category_key", "gender", "text").alias("form"), "category_key", "gender", "code", "products"
     )
-    a, b = asking.alias("a"), listed.alias("b")
-    pairs = a.join(b, ["category_key", "gender", "form"]).where(
-        (F.length("a.bare") > F.length("b.bare")) | ((F.length("a.bare") == F.length("b.bare")) & (F.col("a.code") < F.col("b.code")))
-    )
-    first = F.col("a.code") < F.col("b.code")
+    a, b = listed.alias("a"), listed.alias("b")
+    pairs = a.join(b, ["form", "category_key", "gender"]).where(F.col("a.code") < F.col("b.code"))
     found = pairs.select(
         "category_key",
         "gender",
-        F.least("a.code", "b.code").alias("code_a"),
-        F.greatest("a.code", "b.code").alias("code_b"),
-        F.levenshtein("a.bare", "b.bare", 1).alias("distance"),
-        F.when(first, F.col("a.products")).otherwise(F.col("b.products")).alias("products_a"),
-        F.when(first, F.col("b.products")).otherwise(F.col("a.products")).alias("products_b"),
+        F.col("a.code").alias("code_a"),
+        F.col("b.code").alias("code_b"),
+        F.levenshtein(F.trim("a.code"), F.trim("b.code"), 1).alias("distance"),
+        F.col("a.products").alias("products_a"),
+        F.col("b.products").alias("products_b"),
     )
-    # Codes that are equal but for spaces share all their forms.
+    # A pair can share several forms, and forms cut at different places belong to codes further apart.
     return found.where(F.col("distance") >= 0).distinct()
