@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from differential import assert_same_bag
 from twinmark.jobs import detection, profiles, reference_sql
-from twinmark.operators import detect, ids, profile, skew, state
+from twinmark.operators import detect, ids, profile, quality, skew, state
 from twinmark.plans import suggest
 from twinmark.sources import schemas, tables
 from twinmark.sources.state_store import SuggestionStore
@@ -41,6 +41,16 @@ def test_salted_join_equals_plain_join(spark, how):
     assert Counter(map(tuple, salted.collect())) == Counter(map(tuple, plain.select(*salted.columns).collect()))
 
 
+def test_larger_states_are_validated_by_more_tasks(spark, small_dir):
+    stored = [read(spark, small_dir) for read in (tables.read_products, tables.read_headers, tables.read_members)]
+    n_products, n_headers, n_members = (t.count() for t in stored)
+    found = quality.state_validation(*stored, rows_per_task=20)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    for rows in (n_products + n_members, n_headers + n_members, n_headers):
+        assert f", {-(-rows // 20)}" in plan
+    assert_same_bag(found, small_dir, reference_sql("state_validation"))
+
+
 def test_hot_key_table_is_bounded(spark):
     counts = spark.range(1000).select(F.col("id").cast("string").alias("k"), (F.col("id") + 100).alias("n"))
     hot = skew.hot_key_salts(counts, "k", "n", rows_per_task=10, max_hot_keys=7)

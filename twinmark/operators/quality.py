@@ -7,13 +7,16 @@ the hot header in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinmark.functions import keys
 from twinmark.operators import catalog, detect, skew, state
 from twinmark.operators.state import PDID
 
+# Rows that one task of the state validation sorts or counts at once.
+VALIDATED_ROWS_PER_TASK = 500_000
+
 
 def null_key_products(products: DataFrame) -> DataFrame:
     """``(id, created_at, cause)``: live products whose key is NULL, and the first NULL input."""
@@ -225,25 +228,42 @@ def unsuggested_duplicates(products: DataFrame, headers: DataFrame, members: Dat
     return missing.select("group_title", F.col("id").alias("product_id"), "created_at")
 
 
-def state_validation(products: DataFrame, headers: DataFrame, members: DataFrame) -> DataFrame:
-    """``(rule, header_id, product_id)``: one row per problem in the stored state."""
+def _tasks_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    return max(spark.sparkContext.defaultParallelism, -(-rows // rows_per_task))
+
+
+def state_validation(
+    products: DataFrame, headers: DataFrame, members: DataFrame, rows_per_task: int = VALIDATED_ROWS_PER_TASK
+) -> DataFrame:
+    """``(rule, header_id, product_id)``: one row per problem in the stored state.
+
+    Ids shrink to a few bytes when they are shuffled, so partitions of a fixed size
+    would hold many millions of them. The tasks are therefore dealt by row count, and
+    the memory of one does not grow with the state.
+    """
+    spark = members.sparkSession
+    n_products, n_headers, n_members = products.count(), headers.count(), members.count()
+    member_tasks = _tasks_for(spark, n_members + n_headers, rows_per_task)
+    product_tasks = _tasks_for(spark, n_members + n_products, rows_per_task)
     counts = members.groupBy(PDID).agg(F.count(F.lit(1)).alias("_n"))
-    hot = skew.hot_key_salts(counts, PDID, "_n")
+    hot = skew.hot_key_salts(counts, PDID, "_n", rows_per_task=rows_per_task)
     row_key = F.xxhash64(*[F.col(c) for c in members.columns])
     orphans = skew.salted_join(
         members.withColumn("_row", row_key), headers.select(F.col("id").alias(PDID)), PDID, hot, "_row",
-        "left_anti",
+        "left_anti", member_tasks,
     ).select(F.lit("orphan_member").alias("rule"), F.col(PDID).alias("header_id"), "product_id")
     null_product = members.where(F.col("product_id").isNull()).select(
         F.lit("null_product").alias("rule"), F.col(PDID).alias("header_id"), "product_id"
     )
     unknown = (
         members.where(F.col("product_id").isNotNull())
-        .join(products.select(F.col("id").alias("product_id")), "product_id", "left_anti")
+        .repartition(product_tasks, "product_id")
+        .join(products.select(F.col("id").alias("product_id")).repartition(product_tasks, "product_id"), "product_id", "left_anti")
         .select(F.lit("unknown_product").alias("rule"), F.col(PDID).alias("header_id"), "product_id")
     )
     repeated = (
-        members.groupBy(*members.columns)
+        members.repartition(member_tasks, *members.columns)
+        .groupBy(*members.columns)
         .agg(F.count(F.lit(1)).alias("_c"))
         .where(F.col("_c") > 1)
         .select(
@@ -254,9 +274,10 @@ def state_validation(products: DataFrame, headers: DataFrame, members: DataFrame
         )
         .drop("_copy")
     )
-    first_ids = headers.groupBy("title").agg(F.min("id").alias("_first"))
+    titles = headers.select("title", "id").repartition(_tasks_for(spark, n_headers, rows_per_task), "title")
+    first_ids = titles.groupBy("title").agg(F.min("id").alias("_first"))
     repeated_title = (
-        headers.join(first_ids, "title")
+        titles.join(first_ids, "title")
         .where(F.col("id") > F.col("_first"))
         .select(
             F.lit("repeated_title").alias("rule"),

@@ -64,13 +64,15 @@ def salted_join(
     hot: DataFrame,
     row_id: str,
     how: str = "inner",
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join ``big`` to ``per_key`` (one row per ``key``) with hot keys split by salt.
 
     ``how`` is ``inner`` or ``left`` (attach ``per_key`` columns), ``left_semi``
     or ``left_anti`` (filter). Every salt of a hot key is present on the
     replicated side, so each row meets its key's partner exactly once.
-    ``hot`` comes from :func:`hot_key_salts` and is broadcast.
+    ``hot`` comes from :func:`hot_key_salts` and is broadcast. ``tasks`` sets how
+    many tasks share the join, by default Spark decides.
     """
     hot_b = F.broadcast(hot.select(key, SALTS))
     tagged = big.join(hot_b, key, "left").withColumn(SALT, _salt_for(F.col(row_id))).drop(SALTS)
@@ -81,4 +83,6 @@ def salted_join(
     )
     if how in ("left_semi", "left_anti"):
         replicated = replicated.select(key, SALT)
+    if tasks:
+        tagged, replicated = tagged.repartition(tasks, key, SALT), replicated.repartition(tasks, key, SALT)
     return tagged.join(replicated, [key, SALT], how).drop(SALT)
