@@ -113,6 +113,21 @@ def test_upsert_with_salted_joins_writes_the_same_rows(spark, small_dir):
     assert salted == plain and salted
 
 
+def test_backfill_counts_the_catalog_once(spark, small_dir, monkeypatch):
+    store = SuggestionStore(
+        spark, tempfile.mkdtemp(prefix="backfill-"),
+        tables.read_headers(spark, small_dir), tables.read_members(spark, small_dir),
+    )
+    counted = []
+    key_sizes = suggest.key_sizes
+    monkeypatch.setattr(suggest, "key_sizes", lambda *given: counted.append(given) or key_sizes(*given))
+    products = tables.read_products(spark, small_dir)
+    assert len(suggest.run_backfill(store, products, "2024-12-30", "2025-01-01")) == 3
+    assert len(counted) == 1
+    assert suggest.run_backfill(store, products, "2024-12-30", "2025-01-01") == store.published_run_ids()
+    assert len(counted) == 1
+
+
 def test_backfill_second_day_matches_daily_sql_on_first_day_state(spark, small_dir):
     store = SuggestionStore(
         spark, tempfile.mkdtemp(prefix="backfill-"),
