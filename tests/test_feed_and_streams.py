@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from twinmark.jobs import feed_jobs
 from twinmark.operators import feed, quality
 from twinmark.sources import schemas, tables
 from twinmark.streaming import feed_stream
@@ -171,3 +172,9 @@ def test_ingest_matches_replay_for_generated_sequences(spark, records, order):
     feed_rows = spark.createDataFrame(rows, schemas.FEED)
     want = as_rows(replay(base.toPandas(), feed_rows.toPandas()))
     assert spark_rows(feed.ingest(base, feed_rows)) == want
+
+
+def test_streamed_suggestions_keep_only_the_columns_of_a_pair(spark, small_dir, tmp_path):
+    feed_jobs.stream_suggestions(spark, small_dir, state_dir=str(tmp_path))
+    kept = spark.read.parquet(f"{tmp_path}/base/keyed")
+    assert set(kept.columns) - {"batch_id", "attempt", "bucket"} == {"group_title", "id", "external_id"}
