@@ -86,6 +86,13 @@ def test_ids_start_after_zero_without_headers(spark):
     assert got == {"a": 1, "b": 2}
 
 
+def test_last_header_id_is_found_without_reading_titles(spark, small_dir):
+    store = SuggestionStore(spark, tempfile.mkdtemp(prefix="store-"), tables.read_headers(spark, small_dir))
+    last = store.headers().agg(F.max("id"))
+    assert "ReadSchema: struct<id:bigint>" in last._jdf.queryExecution().executedPlan().toString()
+    assert last.first()[0] == tables.read_headers(spark, small_dir).agg(F.max("id")).first()[0]
+
+
 def test_interrupted_run_is_invisible_and_retry_writes_once(spark, small_dir):
     products = tables.read_products(spark, small_dir)
     store = SuggestionStore(spark, tempfile.mkdtemp(prefix="store-"), tables.read_headers(spark, small_dir))
