@@ -241,3 +241,34 @@ def test_backfill_restart_resumes_at_first_unpublished_date(spark, small_dir):
     assert resumed == done + [202501011]
     assert {k: after[k] for k in done} == before
     assert set(after) == set(resumed)
+
+
+def test_collated_bootstrap_joins_products_once(spark, small_dir):
+    products = tables.read_products(spark, small_dir)
+    planned = suggest.plan_bootstrap(products, tables.read_headers(spark, small_dir), "2025-01-01", key_match="ci_ai")
+    plan = planned.members._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation [" in line and "tags#" in line for line in plan.splitlines()) == 1
+
+
+def test_collated_bootstrap_keeps_repeated_rows_and_leaves_out_unkeyed_ones(spark):
+    before, after = dt.datetime(2024, 5, 1), dt.datetime(2025, 5, 1)
+    rows = [
+        (1, "x1", "ProductID: A1", "Café", "Men", before, None),
+        (2, "x2", "ProductID: A1", "Cafe", "men", before, None),
+        (2, "x2", "ProductID: A1", "Cafe", "men", before, None),
+        (3, None, "ProductID: a1", "CAFE", "MEN", after, None),
+        (4, "x4", "ProductID: A1", None, "Men", before, None),
+        (5, "x5", "ProductID: A1", "Cafe", "Men", before, before),
+        (6, "x6", "ProductID: B2", "Cafe", "Men", before, None),
+        (7, "x7", "ProductID: B2", "Cafe", "men", None, None),
+    ]
+    names = ["id", "external_id", "tags", "category", "gender", "created_at", "deleted_at"]
+    schema = {f.name: f.dataType.simpleString() for f in schemas.PRODUCTS.fields}
+    products = spark.createDataFrame(rows, ", ".join(f"{n} {schema[n]}" for n in names))
+    headers = spark.createDataFrame([], schemas.HEADERS)
+    for rows_per_task in (1, 1_000_000):
+        planned = suggest.plan_bootstrap(products, headers, "2025-01-01", rows_per_task=rows_per_task, key_match="ci_ai")
+        found = sorted((r.title, r.product_id, r.external_id, r.product_duplicate_id) for r in planned.members.collect())
+        title = "A1-CAFE-MEN"
+        assert found == [(title, 1, "x1", 1), (title, 2, "x2", 1), (title, 2, "x2", 1), (title, 3, None, 1)]
+        assert [(h.id, h.title) for h in planned.headers.collect()] == [(1, title)]
