@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from differential import assert_same_bag
+from twinmark import session
 from twinmark.jobs import detection, profiles, reference_sql
 from twinmark.operators import detect, ids, profile, quality, skew, state
 from twinmark.plans import suggest
@@ -272,3 +273,39 @@ def test_collated_bootstrap_keeps_repeated_rows_and_leaves_out_unkeyed_ones(spar
         title = "A1-CAFE-MEN"
         assert found == [(title, 1, "x1", 1), (title, 2, "x2", 1), (title, 2, "x2", 1), (title, 3, None, 1)]
         assert [(h.id, h.title) for h in planned.headers.collect()] == [(1, title)]
+
+
+def test_upsert_selects_its_keys_and_headers_once(spark, small_dir, monkeypatch):
+    stored, plans = session.stored, {}
+
+    def noted(df, purpose):
+        plans[purpose] = df._jdf.queryExecution().optimizedPlan().toString()
+        return stored(df, purpose)
+
+    monkeypatch.setattr(session, "stored", noted)
+    products, headers, members = (
+        read(spark, small_dir) for read in (tables.read_products, tables.read_headers, tables.read_members)
+    )
+    suggest.plan_daily(products, headers, members, "2025-01-01", mode="upsert")
+    scans = {purpose: sum("Relation [" in line and "tags#" in line for line in plan.splitlines()) for purpose, plan in plans.items()}
+    # New products for either way to find a key, and old ones that no member lists.
+    assert scans.pop("selected-keys") == 3
+    # Hot keys are looked up for both sides of the join.
+    assert scans.pop("new-pairs") <= 3
+    assert set(scans.values()) == {0}
+
+
+def test_upsert_reuses_headers_without_times_and_keeps_repeated_rows(spark):
+    before = dt.datetime(2024, 5, 1)
+    products = spark.createDataFrame(
+        [(i, f"x{i}", code and f"ProductID: {code}", "Caps", "Men", before, None) for i, code in [
+            (1, "A1"), (2, "A1"), (2, "A1"), (3, "B2"), (4, "B2"), (5, None), (6, None),
+        ]],
+        "id long, external_id string, tags string, category string, gender string, created_at timestamp_ntz, deleted_at timestamp_ntz",
+    )
+    headers = spark.createDataFrame([(7, "A1-CAPS-Men", None, None), (9, None, before, before)], "id long, title string, created_at timestamp_ntz, updated_at timestamp_ntz")
+    planned = suggest.plan_daily(products, headers, spark.createDataFrame([], schemas.MEMBERS), "2025-01-01", mode="upsert")
+    found = sorted((r.product_duplicate_id, r.title, r.product_id) for r in planned.members.collect())
+    a, b = "A1-CAPS-Men", "B2-CAPS-Men"
+    assert found == [(7, a, 1), (7, a, 2), (7, a, 2), (10, b, 3), (10, b, 4)]
+    assert {(h.id, h.title) for h in planned.headers.collect()} == {(7, a), (10, b)}
