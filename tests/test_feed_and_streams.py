@@ -178,3 +178,12 @@ def test_streamed_suggestions_keep_only_the_columns_of_a_pair(spark, small_dir,
     feed_jobs.stream_suggestions(spark, small_dir, state_dir=str(tmp_path))
     kept = spark.read.parquet(f"{tmp_path}/base/keyed")
     assert set(kept.columns) - {"batch_id", "attempt", "bucket"} == {"group_title", "id", "external_id"}
+
+
+def test_a_batch_finds_its_keys_once(spark, small_dir, tmp_path, monkeypatch):
+    plan_upsert, given = feed_stream.suggest.plan_upsert, []
+    monkeypatch.setattr(feed_stream.suggest, "plan_upsert", lambda *args: given.append(args) or plan_upsert(*args))
+    sink = feed_stream.SuggestionUpkeep(spark, tables.read_products(spark, small_dir), str(tmp_path))
+    sink(tables.read_feed(spark, small_dir), 0)
+    selected = given[0][3]._jdf.queryExecution().optimizedPlan().toString()
+    assert selected.startswith("Relation [group_title#") and len(selected.splitlines()) == 1
